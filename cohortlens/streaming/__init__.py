@@ -1,0 +1,8 @@
+"""Streaming.
+
+The study reads a fixed past period of records; its day windows around each
+person's index date are batch range joins, not event-time windows.  There is
+no watermark, late-data rule or stateful stream operator to build, so this
+package is intentionally empty.  Cohorts are rebuilt as batch jobs over the
+current tables.
+"""
