@@ -17,7 +17,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_iso_date(text: Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd`` (edge space removed), else null."""
     s = strip_edges(text)
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def days_between(start: Column, end: Column) -> Column:

@@ -69,15 +69,28 @@ def _normal_sf_udf(z: pd.Series) -> pd.Series:
     return _nullable(normal_sf(None if pd.isna(a) else float(a)) for a in z)
 
 
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from cohortlens.session import ship_to_workers
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_to_workers(spark)
+
+
 def chi2_sf_col(x: Column, df: Column) -> Column:
     """Column form of :func:`chi2_sf`."""
+    _ship()
     return _chi2_sf_udf(x.cast("double"), df.cast("int"))
 
 
 def two_sided_p_col(z: Column) -> Column:
     """Two-sided normal p-value of a z column."""
+    _ship()
     return _two_sided_p_udf(z.cast("double"))
 
 
 def normal_sf_col(z: Column) -> Column:
+    _ship()
     return _normal_sf_udf(z.cast("double"))

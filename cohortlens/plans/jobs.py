@@ -10,10 +10,16 @@ session's work folder and return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions.distributions import chi2_sf
 from cohortlens.operators import cohort as co
+from cohortlens.operators import cox as cx
+from cohortlens.operators import describe as ds
+from cohortlens.operators import pathways as pw
+from cohortlens.operators import survival as sv
 from cohortlens.operators.temporal import KEY, anchors, collapse_eras, latest_as_of, occurrence_rule
 from cohortlens.operators.vocabulary import (
     decode_concepts,
@@ -219,8 +225,6 @@ def top_measurement_concepts_job(spark: SparkSession, location: str, k: int = 10
         "inner",
     )
     top = named.orderBy(F.desc("n"), F.asc("measurement_concept_id")).limit(k)
-    from pyspark.sql import Window as W
-
     ranked = top.withColumn("rank", F.row_number().over(W.orderBy(F.desc("n"), F.asc("measurement_concept_id"))))
     return ranked.select(F.col("rank").cast("int"), "measurement_concept_id", "concept_name", "n", "n_valued")
 
@@ -312,3 +316,338 @@ def records_exposures(spark: SparkSession, location: str) -> DataFrame:
 
 def patient_frame_from_records_job(spark: SparkSession, location: str) -> DataFrame:
     return materialize(analysis.patient_frame(records_exposures(spark, location)), "patient_frame_records")
+
+
+# ---------------------------------------------------------------- descriptive
+
+TIME, EVENT = "time_to_escalation", "event"
+
+
+def describe_numeric_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patient_frame(spark, location)
+    return report(ds.describe_numeric(pf, ["time_to_escalation", "age_at_index", "diabetes_duration_days"]))
+
+
+def frequency_tables_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    out = ds.frequency_table(
+        pf,
+        ["diabetes_duration", "second_line_drug_name", "first_drug_class", "comorbidity_count", "dm_long"],
+        declared_levels={"diabetes_duration": study.DURATION_LABELS},
+        numeric_order=["comorbidity_count", "dm_long"],
+    )
+    return report(out)
+
+
+def comorbidity_count_distribution_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    out = ds.level_counts(pf, ["comorbidity_count"])
+    return report(out.select(F.col("level").cast("int").alias("comorbidity_count"), "n", "percent"))
+
+
+def _baseline(pf: DataFrame) -> DataFrame:
+    with_count = pf.withColumn("comorbidity_count", analysis.count_flags(study.FLAG_NAMES))
+    return ds.baseline_table(
+        with_count,
+        continuous=["age_at_index", "time_to_escalation"],
+        categorical=["gender", "race", "ethnicity", "age_group", "diabetes_duration"],
+        flags=list(study.FLAG_NAMES),
+        count_col="comorbidity_count",
+        band_orders={"age_group": study.AGE_LABELS, "diabetes_duration": study.DURATION_LABELS},
+    )
+
+
+def baseline_table_job(spark: SparkSession, location: str) -> DataFrame:
+    return report(_baseline(patient_frame(spark, location)))
+
+
+def baseline_table_text_job(spark: SparkSession, location: str) -> DataFrame:
+    table = _baseline(patient_frame(spark, location))
+    return ds.baseline_table_text(table, ["age_at_index", "time_to_escalation"], ["comorbidity_count"])
+
+
+def histograms_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patient_frame(spark, location)
+    return report(ds.histogram(pf, {"time_to_escalation": 20, "diabetes_duration_days": 30}))
+
+
+def box_stats_job(spark: SparkSession, location: str) -> DataFrame:
+    return report(ds.box_stats(patient_frame(spark, location), TIME, study.BOX_VARIABLES))
+
+
+def comorbidity_co_occurrence_job(spark: SparkSession, location: str) -> DataFrame:
+    return ds.co_occurrence(patient_frame(spark, location), study.FLAG_NAMES)
+
+
+def duration_drug_share_job(spark: SparkSession, location: str) -> DataFrame:
+    out = ds.crosstab_share(patient_frame(spark, location), "diabetes_duration", "second_line_drug_name")
+    return report(out)
+
+
+def duration_class_share_job(spark: SparkSession, location: str) -> DataFrame:
+    out = ds.crosstab_share(patients_with_features(spark, location), "diabetes_duration", "first_drug_class")
+    return report(out)
+
+
+def screen_strata_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    return ds.screen_strata(pf, study.SUBGROUP_SPLITS, study.SUBGROUP_MIN_N)
+
+
+# ---------------------------------------------------------------- survival
+
+
+def kaplan_meier_job(spark: SparkSession, location: str) -> DataFrame:
+    return report(sv.kaplan_meier(patient_frame(spark, location), TIME, EVENT))
+
+
+def kaplan_meier_by_job(spark: SparkSession, location: str) -> DataFrame:
+    return report(sv.kaplan_meier_by(patient_frame(spark, location), TIME, EVENT, study.CURVE_VARIABLES))
+
+
+def kaplan_meier_by_class_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    out = sv.kaplan_meier_by(pf, TIME, EVENT, ["first_drug_class"])
+    return report(out.drop("variable").withColumnRenamed("level", "first_drug_class"))
+
+
+def survival_summary_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    return report(sv.survival_summary(pf, TIME, EVENT, study.CURVE_VARIABLES + ("first_drug_class",)))
+
+
+def logrank_by_job(spark: SparkSession, location: str) -> DataFrame:
+    return report(sv.logrank(patient_frame(spark, location), TIME, EVENT, study.CURVE_VARIABLES))
+
+
+def mann_whitney_by_flag_job(spark: SparkSession, location: str) -> DataFrame:
+    return report(sv.mann_whitney(patient_frame(spark, location), TIME, study.FLAG_NAMES))
+
+
+# ---------------------------------------------------------------- Cox models
+
+
+def _coef_frame(spark: SparkSession, results, name: str) -> DataFrame:
+    rows = [r[1:] for r in cx.coefficient_rows(results, [name])]
+    schema = (
+        "covariate string, coef double, se double, hr double, ci_low double, ci_high double, "
+        "z double, p double"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def _main_models() -> list[cx.CoxModel]:
+    return [
+        cx.CoxModel("main", study.MAIN_COVARIATES, 0.0),
+        cx.CoxModel("ridge", study.MAIN_COVARIATES, study.RIDGE_PENALTY),
+    ]
+
+
+def cox_main_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    res = cx.fit_cox(pf, TIME, EVENT, _main_models()[:1])
+    return report(_coef_frame(spark, res, "main"))
+
+
+def cox_ridge_main_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    res = cx.fit_cox(pf, TIME, EVENT, _main_models()[1:])
+    return report(_coef_frame(spark, res, "ridge"))
+
+
+def cox_fit_stats_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    res = cx.fit_cox(pf, TIME, EVENT, _main_models(), concordance=True)
+    rows = [(name, *cx.fit_stats_row(res[name])) for name in ("main", "ridge")]
+    schema = (
+        "model string, n bigint, events bigint, p int, log_likelihood double, "
+        "log_likelihood_null double, partial_aic double, lr_statistic double, lr_df int, "
+        "lr_p double, concordance double"
+    )
+    return report(spark.createDataFrame(rows, schema))
+
+
+def forest_table_job(spark: SparkSession, location: str) -> DataFrame:
+    coef = cox_main_job(spark, location)
+    rank = F.row_number().over(W.orderBy(F.asc("hr"), F.asc("covariate")))
+    return coef.select("covariate", "hr", "ci_low", "ci_high", rank.cast("int").alias("rank"))
+
+
+def _subgroup_models(pf: DataFrame) -> tuple[list[cx.CoxModel], list[tuple[str, str, str]]]:
+    """Ridge models per level of each split; skips levels under the minimum size.
+
+    The level lists and their sizes come from one small aggregate.
+    """
+    screen = ds.screen_strata(pf, study.SUBGROUP_SPLITS, study.SUBGROUP_MIN_N)
+    kept = screen.where("varies").groupBy("stratum", "n").agg(F.collect_list("covariate").alias("covs"))
+    by_stratum = {r["stratum"]: (r["n"], set(r["covs"])) for r in kept.collect()}
+    models, labels = [], []
+    for label, col, covs in study.SUBGROUP_SPLITS:
+        prefix = f"{label}="
+        for stratum, (n, varying) in sorted(by_stratum.items()):
+            if not stratum.startswith(prefix) or n < study.SUBGROUP_MIN_N:
+                continue
+            level = stratum[len(prefix):]
+            use = tuple(c for c in covs if c in varying)
+            if not use:
+                continue
+            models.append(
+                cx.CoxModel(stratum, use, study.RIDGE_PENALTY, rows=stratum, where=F.col(col).cast("string") == level)
+            )
+            labels.append((stratum, label, level))
+    return models, labels
+
+
+def cox_by_group_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    models, _ = _subgroup_models(pf)
+    res = cx.fit_cox(pf, TIME, EVENT, models)
+    rows = []
+    for m in models:
+        r = res[m.name]
+        if r.coef is None or r.n < study.SUBGROUP_MIN_N:
+            continue
+        for cov, _, _, hr, lo, hi, _, p in r.table():
+            rows.append((m.name, r.n, cov, hr, lo, hi, p))
+    schema = "stratum string, n bigint, covariate string, hr double, ci_low double, ci_high double, p double"
+    return report(spark.createDataFrame(rows, schema))
+
+
+def subgroup_contrast_job(spark: SparkSession, location: str) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    sizes = {
+        (r["flag"], r["side"]): r["n"]
+        for r in ds.unpivot_levels(pf, [c[1] for c in study.CONTRASTS])
+        .groupBy(F.col("variable").alias("flag"), F.col("level").alias("side"))
+        .count()
+        .collect()
+    }
+    models = []
+    for name, flag, covs in study.CONTRASTS:
+        for side in (0, 1):
+            if sizes.get((flag, str(side)), 0) < study.CONTRAST_MIN_N:
+                continue
+            models.append(
+                cx.CoxModel(f"{name}|{side}", tuple(covs), study.RIDGE_PENALTY, rows=f"{flag}={side}", where=F.col(flag) == side)
+            )
+    res = cx.fit_cox(pf, TIME, EVENT, models)
+    rows = []
+    for name, flag, covs in study.CONTRASTS:
+        sides = {s: res.get(f"{name}|{s}") for s in (0, 1)}
+        for cov in covs:
+            vals = []
+            seen = False
+            for s in (0, 1):
+                r = sides[s]
+                row = None
+                if r is not None and r.coef is not None:
+                    for t in r.table():
+                        if t[0] == cov:
+                            row = t
+                if row is None:
+                    vals += [r.n if r is not None else None, None, None, None, None]
+                else:
+                    seen = True
+                    vals += [r.n, row[3], row[4], row[5], row[7]]
+            if seen:
+                rows.append((name, cov, *vals))
+    schema = (
+        "contrast string, covariate string, n_0 bigint, hr_0 double, ci_low_0 double, ci_high_0 double, "
+        "p_0 double, n_1 bigint, hr_1 double, ci_low_1 double, ci_high_1 double, p_1 double"
+    )
+    return report(spark.createDataFrame(rows, schema))
+
+
+def _interaction_models(pf: DataFrame, tests) -> tuple[DataFrame, list[cx.CoxModel]]:
+    models = []
+    frame = pf
+    for label, a, b, adjust in tests:
+        term = f"{a}_x_{b}"
+        frame = frame.withColumn(term, F.col(a) * F.col(b))
+        main = tuple(dict.fromkeys((a, b) + tuple(adjust)))
+        need = F.lit(True)
+        for c in main:
+            need = need & F.col(c).isNotNull()
+        rows_key = "complete:" + ",".join(sorted(main))
+        models.append(cx.CoxModel(f"{label}|reduced", main, study.RIDGE_PENALTY, rows=rows_key, where=need))
+        models.append(cx.CoxModel(f"{label}|full", main + (term,), study.RIDGE_PENALTY, rows=rows_key, where=need))
+    return frame, models
+
+
+def _interaction_screen(spark: SparkSession, location: str, tests) -> DataFrame:
+    pf = patients_with_features(spark, location)
+    frame, models = _interaction_models(pf, tests)
+    res = cx.fit_cox(frame, TIME, EVENT, models)
+    rows = []
+    for label, a, b, _ in tests:
+        full, reduced = res[f"{label}|full"], res[f"{label}|reduced"]
+        term = f"{a}_x_{b}"
+        row = next((t for t in full.table() if t[0] == term), None)
+        if row is None or reduced.loglik is None:
+            rows.append((label, full.n, None, None, None, None, None, None, None))
+            continue
+        lr = 2.0 * (full.loglik - reduced.loglik)
+        lr_p = chi2_sf(lr, 1)
+        rows.append((label, full.n, row[3], row[4], row[5], row[7], lr, lr_p, "Yes" if lr_p is not None and lr_p < 0.05 else "No"))
+    schema = (
+        "test string, n bigint, interaction_hr double, ci_low double, ci_high double, wald_p double, "
+        "lr_statistic double, lr_p double, modifier string"
+    )
+    return report(spark.createDataFrame(rows, schema))
+
+
+def interaction_screen_job(spark: SparkSession, location: str) -> DataFrame:
+    return _interaction_screen(spark, location, study.INTERACTION_TESTS)
+
+
+def duration_interaction_screen_job(spark: SparkSession, location: str) -> DataFrame:
+    return _interaction_screen(spark, location, study.DURATION_INTERACTION_TESTS)
+
+
+# ---------------------------------------------------------------- pathways
+
+DATE, DRUG = "second_line_start_date", "second_line_drug_name"
+
+
+def drug_sequences_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.event_sequences(exposures(spark, location), KEY, DATE, DRUG)
+
+
+def sequence_diversity_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.sequence_diversity(drug_sequences_job(spark, location), KEY)
+
+
+def distinct_drug_distribution_job(spark: SparkSession, location: str) -> DataFrame:
+    div = sequence_diversity_job(spark, location)
+    out = ds.level_counts(div, ["n_distinct_drugs"])
+    return report(out.select(F.col("level").cast("int").alias("n_distinct_drugs"), "n", "percent"))
+
+
+def collapsed_pathways_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.pathways(exposures(spark, location), KEY, DATE, DRUG)
+
+
+def top_pathways_job(spark: SparkSession, location: str) -> DataFrame:
+    paths = collapsed_pathways_job(spark, location)
+    return report(pw.top_pathways(paths, k=15))
+
+
+def drug_transitions_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.transitions(exposures(spark, location), KEY, DATE, DRUG)
+
+
+def transition_matrix_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.transition_matrix(drug_transitions_job(spark, location))
+
+
+def transition_matrix_margins_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.transition_matrix(drug_transitions_job(spark, location), margins=True)
+
+
+def top_transitions_job(spark: SparkSession, location: str) -> DataFrame:
+    return pw.top_transitions(drug_transitions_job(spark, location), k=10)
+
+
+def top_pathways_from_records_job(spark: SparkSession, location: str) -> DataFrame:
+    paths = pw.pathways(records_exposures(spark, location), KEY, DATE, DRUG)
+    return report(pw.top_pathways(paths, k=15))

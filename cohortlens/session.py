@@ -40,3 +40,38 @@ def build_session(
     if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Arrow-batched Python stages refer to library functions by module name.
+    When the package is not installed on the workers (set
+    ``COHORTLENS_INSTALLED_ON_WORKERS=1`` where it is), a zip of it is built
+    on the driver once per application and distributed with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if os.environ.get("COHORTLENS_INSTALLED_ON_WORKERS") == "1":
+        _SHIPPED.add(app)
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    pkg = os.path.join(root, "cohortlens")
+    target = os.path.join(tempfile.mkdtemp(prefix="cohortlens-py-"), "cohortlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -20,17 +20,17 @@ _CONF = "spark.checkpoint.dir"
 
 def work_dir(spark: SparkSession) -> str:
     """The shared work folder of this session (``spark.checkpoint.dir``)."""
-    current = spark.conf.get(_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF} to a folder shared by the cluster")
     current = tempfile.mkdtemp(prefix="cohortlens-work-")
     spark.conf.set(_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+    sc.setCheckpointDir(current)
     return current
 
 
