@@ -516,7 +516,7 @@ def cox_by_group_job(spark: SparkSession, location: str) -> DataFrame:
 def subgroup_contrast_job(spark: SparkSession, location: str) -> DataFrame:
     pf = patients_with_features(spark, location)
     sizes = {
-        (r["flag"], r["side"]): r["n"]
+        (r["flag"], r["side"]): r["count"]
         for r in ds.unpivot_levels(pf, [c[1] for c in study.CONTRASTS])
         .groupBy(F.col("variable").alias("flag"), F.col("level").alias("side"))
         .count()
