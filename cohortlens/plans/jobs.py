@@ -9,6 +9,8 @@ session's work folder and return it read back.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -284,19 +286,44 @@ def exposure_frame_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def patient_frame_job(spark: SparkSession, location: str) -> DataFrame:
-    return materialize(patient_frame(spark, location), "patient_frame")
+    return materialize(export_frames(spark, location).patients, "patient_frame")
+
+
+@dataclass
+class Frames:
+    """The exposure frame, the patient frame and the patient frame with features."""
 
+    exposures: DataFrame
+    patients: DataFrame
+    features: DataFrame
+    cache: dict = field(default_factory=dict)
 
-def exposures(spark: SparkSession, location: str) -> DataFrame:
-    return analysis.exposure_frame(typed_extract(spark, location))
+    @property
+    def spark(self) -> SparkSession:
+        return self.exposures.sparkSession
 
 
-def patient_frame(spark: SparkSession, location: str) -> DataFrame:
-    return analysis.patient_frame(exposures(spark, location))
+def frames_from_extract(extract: DataFrame, persist: bool = False) -> Frames:
+    """Analysis frames of a typed extract; ``persist`` writes them to the work folder once."""
+    ex = analysis.exposure_frame(extract)
+    if persist:
+        ex = materialize(ex, "exposure_frame")
+    feats = analysis.patient_features(analysis.patient_frame(ex))
+    if persist:
+        feats = materialize(feats, "patient_features")
+    return Frames(ex, feats.select(*analysis.PATIENT_COLUMNS), feats)
 
 
-def patients_with_features(spark: SparkSession, location: str) -> DataFrame:
-    return analysis.patient_features(patient_frame(spark, location))
+def export_frames(spark: SparkSession, location: str) -> Frames:
+    """Frames of the delivered text export ``cohort_extract``."""
+    return frames_from_extract(typed_extract(spark, location))
+
+
+def records_frames(spark: SparkSession, location: str, persist: bool = False) -> Frames:
+    """Frames computed straight from the record tables; the extract is written once."""
+    tables, inputs = _inputs(spark, location)
+    extract = materialize(co.build_cohort(tables, study.STUDY, inputs), "extract", order_by=co.EXTRACT_ORDER)
+    return frames_from_extract(extract, persist)
 
 
 def extract_attrition_job(spark: SparkSession, location: str) -> DataFrame:
@@ -304,18 +331,12 @@ def extract_attrition_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def patient_features_job(spark: SparkSession, location: str) -> DataFrame:
-    return patients_with_features(spark, location).select(*analysis.FEATURE_COLUMNS)
-
-
-def records_exposures(spark: SparkSession, location: str) -> DataFrame:
-    """Exposure frame computed straight from the record tables (no text export)."""
-    tables, inputs = _inputs(spark, location)
-    extract = materialize(co.build_cohort(tables, study.STUDY, inputs), "extract")
-    return analysis.exposure_frame(extract)
+    return export_frames(spark, location).features.select(*analysis.FEATURE_COLUMNS)
 
 
 def patient_frame_from_records_job(spark: SparkSession, location: str) -> DataFrame:
-    return materialize(analysis.patient_frame(records_exposures(spark, location)), "patient_frame_records")
+    """The patient frame computed straight from the record tables, written as a table."""
+    return materialize(records_frames(spark, location).patients, "patient_frame_records")
 
 
 # ---------------------------------------------------------------- descriptive
@@ -323,13 +344,13 @@ def patient_frame_from_records_job(spark: SparkSession, location: str) -> DataFr
 TIME, EVENT = "time_to_escalation", "event"
 
 
-def describe_numeric_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patient_frame(spark, location)
+def describe_numeric_from(f: Frames) -> DataFrame:
+    pf = f.patients
     return report(ds.describe_numeric(pf, ["time_to_escalation", "age_at_index", "diabetes_duration_days"]))
 
 
-def frequency_tables_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def frequency_tables_from(f: Frames) -> DataFrame:
+    pf = f.features
     out = ds.frequency_table(
         pf,
         ["diabetes_duration", "second_line_drug_name", "first_drug_class", "comorbidity_count", "dm_long"],
@@ -339,8 +360,8 @@ def frequency_tables_job(spark: SparkSession, location: str) -> DataFrame:
     return report(out)
 
 
-def comorbidity_count_distribution_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def comorbidity_count_distribution_from(f: Frames) -> DataFrame:
+    pf = f.features
     out = ds.level_counts(pf, ["comorbidity_count"])
     return report(out.select(F.col("level").cast("int").alias("comorbidity_count"), "n", "percent"))
 
@@ -357,71 +378,71 @@ def _baseline(pf: DataFrame) -> DataFrame:
     )
 
 
-def baseline_table_job(spark: SparkSession, location: str) -> DataFrame:
-    return report(_baseline(patient_frame(spark, location)))
+def baseline_table_from(f: Frames) -> DataFrame:
+    return report(_baseline(f.patients))
 
 
-def baseline_table_text_job(spark: SparkSession, location: str) -> DataFrame:
-    table = _baseline(patient_frame(spark, location))
+def baseline_table_text_from(f: Frames) -> DataFrame:
+    table = _baseline(f.patients)
     return ds.baseline_table_text(table, ["age_at_index", "time_to_escalation"], ["comorbidity_count"])
 
 
-def histograms_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patient_frame(spark, location)
+def histograms_from(f: Frames) -> DataFrame:
+    pf = f.patients
     return report(ds.histogram(pf, {"time_to_escalation": 20, "diabetes_duration_days": 30}))
 
 
-def box_stats_job(spark: SparkSession, location: str) -> DataFrame:
-    return report(ds.box_stats(patient_frame(spark, location), TIME, study.BOX_VARIABLES))
+def box_stats_from(f: Frames) -> DataFrame:
+    return report(ds.box_stats(f.patients, TIME, study.BOX_VARIABLES))
 
 
-def comorbidity_co_occurrence_job(spark: SparkSession, location: str) -> DataFrame:
-    return ds.co_occurrence(patient_frame(spark, location), study.FLAG_NAMES)
+def comorbidity_co_occurrence_from(f: Frames) -> DataFrame:
+    return ds.co_occurrence(f.patients, study.FLAG_NAMES)
 
 
-def duration_drug_share_job(spark: SparkSession, location: str) -> DataFrame:
-    out = ds.crosstab_share(patient_frame(spark, location), "diabetes_duration", "second_line_drug_name")
+def duration_drug_share_from(f: Frames) -> DataFrame:
+    out = ds.crosstab_share(f.patients, "diabetes_duration", "second_line_drug_name")
     return report(out)
 
 
-def duration_class_share_job(spark: SparkSession, location: str) -> DataFrame:
-    out = ds.crosstab_share(patients_with_features(spark, location), "diabetes_duration", "first_drug_class")
+def duration_class_share_from(f: Frames) -> DataFrame:
+    out = ds.crosstab_share(f.features, "diabetes_duration", "first_drug_class")
     return report(out)
 
 
-def screen_strata_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def screen_strata_from(f: Frames) -> DataFrame:
+    pf = f.features
     return ds.screen_strata(pf, study.SUBGROUP_SPLITS, study.SUBGROUP_MIN_N)
 
 
 # ---------------------------------------------------------------- survival
 
 
-def kaplan_meier_job(spark: SparkSession, location: str) -> DataFrame:
-    return report(sv.kaplan_meier(patient_frame(spark, location), TIME, EVENT))
+def kaplan_meier_from(f: Frames) -> DataFrame:
+    return report(sv.kaplan_meier(f.patients, TIME, EVENT))
 
 
-def kaplan_meier_by_job(spark: SparkSession, location: str) -> DataFrame:
-    return report(sv.kaplan_meier_by(patient_frame(spark, location), TIME, EVENT, study.CURVE_VARIABLES))
+def kaplan_meier_by_from(f: Frames) -> DataFrame:
+    return report(sv.kaplan_meier_by(f.patients, TIME, EVENT, study.CURVE_VARIABLES))
 
 
-def kaplan_meier_by_class_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def kaplan_meier_by_class_from(f: Frames) -> DataFrame:
+    pf = f.features
     out = sv.kaplan_meier_by(pf, TIME, EVENT, ["first_drug_class"])
     return report(out.drop("variable").withColumnRenamed("level", "first_drug_class"))
 
 
-def survival_summary_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def survival_summary_from(f: Frames) -> DataFrame:
+    pf = f.features
     return report(sv.survival_summary(pf, TIME, EVENT, study.CURVE_VARIABLES + ("first_drug_class",)))
 
 
-def logrank_by_job(spark: SparkSession, location: str) -> DataFrame:
-    return report(sv.logrank(patient_frame(spark, location), TIME, EVENT, study.CURVE_VARIABLES))
+def logrank_by_from(f: Frames) -> DataFrame:
+    return report(sv.logrank(f.patients, TIME, EVENT, study.CURVE_VARIABLES))
 
 
-def mann_whitney_by_flag_job(spark: SparkSession, location: str) -> DataFrame:
-    return report(sv.mann_whitney(patient_frame(spark, location), TIME, study.FLAG_NAMES))
+def mann_whitney_by_flag_from(f: Frames) -> DataFrame:
+    return report(sv.mann_whitney(f.patients, TIME, study.FLAG_NAMES))
 
 
 # ---------------------------------------------------------------- Cox models
@@ -443,32 +464,34 @@ def _main_models() -> list[cx.CoxModel]:
     ]
 
 
-def cox_main_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
-    res = cx.fit_cox(pf, TIME, EVENT, _main_models()[:1])
-    return report(_coef_frame(spark, res, "main"))
+def _main_fits(f: Frames) -> dict[str, cx.CoxResult]:
+    """The main model and its ridge refit, fitted together once per set of frames."""
+    if "main" not in f.cache:
+        f.cache["main"] = cx.fit_cox(f.features, TIME, EVENT, _main_models(), concordance=True)
+    return f.cache["main"]
 
 
-def cox_ridge_main_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
-    res = cx.fit_cox(pf, TIME, EVENT, _main_models()[1:])
-    return report(_coef_frame(spark, res, "ridge"))
+def cox_main_from(f: Frames) -> DataFrame:
+    return report(_coef_frame(f.spark, _main_fits(f), "main"))
 
 
-def cox_fit_stats_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
-    res = cx.fit_cox(pf, TIME, EVENT, _main_models(), concordance=True)
+def cox_ridge_main_from(f: Frames) -> DataFrame:
+    return report(_coef_frame(f.spark, _main_fits(f), "ridge"))
+
+
+def cox_fit_stats_from(f: Frames) -> DataFrame:
+    res = _main_fits(f)
     rows = [(name, *cx.fit_stats_row(res[name])) for name in ("main", "ridge")]
     schema = (
         "model string, n bigint, events bigint, p int, log_likelihood double, "
         "log_likelihood_null double, partial_aic double, lr_statistic double, lr_df int, "
         "lr_p double, concordance double"
     )
-    return report(spark.createDataFrame(rows, schema))
+    return report(f.spark.createDataFrame(rows, schema))
 
 
-def forest_table_job(spark: SparkSession, location: str) -> DataFrame:
-    coef = cox_main_job(spark, location)
+def forest_table_from(f: Frames) -> DataFrame:
+    coef = cox_main_from(f)
     rank = F.row_number().over(W.orderBy(F.asc("hr"), F.asc("covariate")))
     return coef.select("covariate", "hr", "ci_low", "ci_high", rank.cast("int").alias("rank"))
 
@@ -498,8 +521,8 @@ def _subgroup_models(pf: DataFrame) -> tuple[list[cx.CoxModel], list[tuple[str,
     return models, labels
 
 
-def cox_by_group_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def cox_by_group_from(f: Frames) -> DataFrame:
+    pf = f.features
     models, _ = _subgroup_models(pf)
     res = cx.fit_cox(pf, TIME, EVENT, models)
     rows = []
@@ -510,11 +533,11 @@ def cox_by_group_job(spark: SparkSession, location: str) -> DataFrame:
         for cov, _, _, hr, lo, hi, _, p in r.table():
             rows.append((m.name, r.n, cov, hr, lo, hi, p))
     schema = "stratum string, n bigint, covariate string, hr double, ci_low double, ci_high double, p double"
-    return report(spark.createDataFrame(rows, schema))
+    return report(f.spark.createDataFrame(rows, schema))
 
 
-def subgroup_contrast_job(spark: SparkSession, location: str) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def subgroup_contrast_from(f: Frames) -> DataFrame:
+    pf = f.features
     sizes = {
         (r["flag"], r["side"]): r["count"]
         for r in ds.unpivot_levels(pf, [c[1] for c in study.CONTRASTS])
@@ -555,7 +578,7 @@ def subgroup_contrast_job(spark: SparkSession, location: str) -> DataFrame:
         "contrast string, covariate string, n_0 bigint, hr_0 double, ci_low_0 double, ci_high_0 double, "
         "p_0 double, n_1 bigint, hr_1 double, ci_low_1 double, ci_high_1 double, p_1 double"
     )
-    return report(spark.createDataFrame(rows, schema))
+    return report(f.spark.createDataFrame(rows, schema))
 
 
 def _interaction_models(pf: DataFrame, tests) -> tuple[DataFrame, list[cx.CoxModel]]:
@@ -574,8 +597,8 @@ def _interaction_models(pf: DataFrame, tests) -> tuple[DataFrame, list[cx.CoxMod
     return frame, models
 
 
-def _interaction_screen(spark: SparkSession, location: str, tests) -> DataFrame:
-    pf = patients_with_features(spark, location)
+def _interaction_screen(f: Frames, tests) -> DataFrame:
+    pf = f.features
     frame, models = _interaction_models(pf, tests)
     res = cx.fit_cox(frame, TIME, EVENT, models)
     rows = []
@@ -593,15 +616,15 @@ def _interaction_screen(spark: SparkSession, location: str, tests) -> DataFrame:
         "test string, n bigint, interaction_hr double, ci_low double, ci_high double, wald_p double, "
         "lr_statistic double, lr_p double, modifier string"
     )
-    return report(spark.createDataFrame(rows, schema))
+    return report(f.spark.createDataFrame(rows, schema))
 
 
-def interaction_screen_job(spark: SparkSession, location: str) -> DataFrame:
-    return _interaction_screen(spark, location, study.INTERACTION_TESTS)
+def interaction_screen_from(f: Frames) -> DataFrame:
+    return _interaction_screen(f, study.INTERACTION_TESTS)
 
 
-def duration_interaction_screen_job(spark: SparkSession, location: str) -> DataFrame:
-    return _interaction_screen(spark, location, study.DURATION_INTERACTION_TESTS)
+def duration_interaction_screen_from(f: Frames) -> DataFrame:
+    return _interaction_screen(f, study.DURATION_INTERACTION_TESTS)
 
 
 # ---------------------------------------------------------------- pathways
@@ -609,45 +632,248 @@ def duration_interaction_screen_job(spark: SparkSession, location: str) -> DataF
 DATE, DRUG = "second_line_start_date", "second_line_drug_name"
 
 
+def drug_sequences_from(f: Frames) -> DataFrame:
+    return pw.event_sequences(f.exposures, KEY, DATE, DRUG)
+
+
+def sequence_diversity_from(f: Frames) -> DataFrame:
+    return pw.sequence_diversity(drug_sequences_from(f), KEY)
+
+
+def distinct_drug_distribution_from(f: Frames) -> DataFrame:
+    div = sequence_diversity_from(f)
+    out = ds.level_counts(div, ["n_distinct_drugs"])
+    return report(out.select(F.col("level").cast("int").alias("n_distinct_drugs"), "n", "percent"))
+
+
+def collapsed_pathways_from(f: Frames) -> DataFrame:
+    return pw.pathways(f.exposures, KEY, DATE, DRUG)
+
+
+def top_pathways_from(f: Frames) -> DataFrame:
+    paths = collapsed_pathways_from(f)
+    return report(pw.top_pathways(paths, k=15))
+
+
+def drug_transitions_from(f: Frames) -> DataFrame:
+    return pw.transitions(f.exposures, KEY, DATE, DRUG)
+
+
+def transition_matrix_from(f: Frames) -> DataFrame:
+    return pw.transition_matrix(drug_transitions_from(f))
+
+
+def transition_matrix_margins_from(f: Frames) -> DataFrame:
+    return pw.transition_matrix(drug_transitions_from(f), margins=True)
+
+
+def top_transitions_from(f: Frames) -> DataFrame:
+    return pw.top_transitions(drug_transitions_from(f), k=10)
+
+
+
+
+# ---------------------------------------------------------------- jobs over the delivered export
+
+
+def describe_numeric_job(spark: SparkSession, location: str) -> DataFrame:
+    return describe_numeric_from(export_frames(spark, location))
+
+
+def frequency_tables_job(spark: SparkSession, location: str) -> DataFrame:
+    return frequency_tables_from(export_frames(spark, location))
+
+
+def comorbidity_count_distribution_job(spark: SparkSession, location: str) -> DataFrame:
+    return comorbidity_count_distribution_from(export_frames(spark, location))
+
+
+def baseline_table_job(spark: SparkSession, location: str) -> DataFrame:
+    return baseline_table_from(export_frames(spark, location))
+
+
+def baseline_table_text_job(spark: SparkSession, location: str) -> DataFrame:
+    return baseline_table_text_from(export_frames(spark, location))
+
+
+def histograms_job(spark: SparkSession, location: str) -> DataFrame:
+    return histograms_from(export_frames(spark, location))
+
+
+def box_stats_job(spark: SparkSession, location: str) -> DataFrame:
+    return box_stats_from(export_frames(spark, location))
+
+
+def comorbidity_co_occurrence_job(spark: SparkSession, location: str) -> DataFrame:
+    return comorbidity_co_occurrence_from(export_frames(spark, location))
+
+
+def duration_drug_share_job(spark: SparkSession, location: str) -> DataFrame:
+    return duration_drug_share_from(export_frames(spark, location))
+
+
+def duration_class_share_job(spark: SparkSession, location: str) -> DataFrame:
+    return duration_class_share_from(export_frames(spark, location))
+
+
+def screen_strata_job(spark: SparkSession, location: str) -> DataFrame:
+    return screen_strata_from(export_frames(spark, location))
+
+
+def kaplan_meier_job(spark: SparkSession, location: str) -> DataFrame:
+    return kaplan_meier_from(export_frames(spark, location))
+
+
+def kaplan_meier_by_job(spark: SparkSession, location: str) -> DataFrame:
+    return kaplan_meier_by_from(export_frames(spark, location))
+
+
+def kaplan_meier_by_class_job(spark: SparkSession, location: str) -> DataFrame:
+    return kaplan_meier_by_class_from(export_frames(spark, location))
+
+
+def survival_summary_job(spark: SparkSession, location: str) -> DataFrame:
+    return survival_summary_from(export_frames(spark, location))
+
+
+def logrank_by_job(spark: SparkSession, location: str) -> DataFrame:
+    return logrank_by_from(export_frames(spark, location))
+
+
+def mann_whitney_by_flag_job(spark: SparkSession, location: str) -> DataFrame:
+    return mann_whitney_by_flag_from(export_frames(spark, location))
+
+
+def cox_main_job(spark: SparkSession, location: str) -> DataFrame:
+    return cox_main_from(export_frames(spark, location))
+
+
+def cox_ridge_main_job(spark: SparkSession, location: str) -> DataFrame:
+    return cox_ridge_main_from(export_frames(spark, location))
+
+
+def cox_fit_stats_job(spark: SparkSession, location: str) -> DataFrame:
+    return cox_fit_stats_from(export_frames(spark, location))
+
+
+def forest_table_job(spark: SparkSession, location: str) -> DataFrame:
+    return forest_table_from(export_frames(spark, location))
+
+
+def cox_by_group_job(spark: SparkSession, location: str) -> DataFrame:
+    return cox_by_group_from(export_frames(spark, location))
+
+
+def subgroup_contrast_job(spark: SparkSession, location: str) -> DataFrame:
+    return subgroup_contrast_from(export_frames(spark, location))
+
+
+def interaction_screen_job(spark: SparkSession, location: str) -> DataFrame:
+    return interaction_screen_from(export_frames(spark, location))
+
+
+def duration_interaction_screen_job(spark: SparkSession, location: str) -> DataFrame:
+    return duration_interaction_screen_from(export_frames(spark, location))
+
+
 def drug_sequences_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.event_sequences(exposures(spark, location), KEY, DATE, DRUG)
+    return drug_sequences_from(export_frames(spark, location))
 
 
 def sequence_diversity_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.sequence_diversity(drug_sequences_job(spark, location), KEY)
+    return sequence_diversity_from(export_frames(spark, location))
 
 
 def distinct_drug_distribution_job(spark: SparkSession, location: str) -> DataFrame:
-    div = sequence_diversity_job(spark, location)
-    out = ds.level_counts(div, ["n_distinct_drugs"])
-    return report(out.select(F.col("level").cast("int").alias("n_distinct_drugs"), "n", "percent"))
+    return distinct_drug_distribution_from(export_frames(spark, location))
 
 
 def collapsed_pathways_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.pathways(exposures(spark, location), KEY, DATE, DRUG)
+    return collapsed_pathways_from(export_frames(spark, location))
 
 
 def top_pathways_job(spark: SparkSession, location: str) -> DataFrame:
-    paths = collapsed_pathways_job(spark, location)
-    return report(pw.top_pathways(paths, k=15))
+    return top_pathways_from(export_frames(spark, location))
 
 
 def drug_transitions_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.transitions(exposures(spark, location), KEY, DATE, DRUG)
+    return drug_transitions_from(export_frames(spark, location))
 
 
 def transition_matrix_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.transition_matrix(drug_transitions_job(spark, location))
+    return transition_matrix_from(export_frames(spark, location))
 
 
 def transition_matrix_margins_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.transition_matrix(drug_transitions_job(spark, location), margins=True)
+    return transition_matrix_margins_from(export_frames(spark, location))
 
 
 def top_transitions_job(spark: SparkSession, location: str) -> DataFrame:
-    return pw.top_transitions(drug_transitions_job(spark, location), k=10)
+    return top_transitions_from(export_frames(spark, location))
 
 
 def top_pathways_from_records_job(spark: SparkSession, location: str) -> DataFrame:
-    paths = pw.pathways(records_exposures(spark, location), KEY, DATE, DRUG)
-    return report(pw.top_pathways(paths, k=15))
+    """The most common pathways, computed straight from the record tables."""
+    return top_pathways_from(records_frames(spark, location))
+
+
+# ---------------------------------------------------------------- the whole study
+
+STUDY_RESULTS = {
+    "describe_numeric": describe_numeric_from,
+    "frequency_tables": frequency_tables_from,
+    "comorbidity_count_distribution": comorbidity_count_distribution_from,
+    "baseline_table": baseline_table_from,
+    "baseline_table_text": baseline_table_text_from,
+    "histograms": histograms_from,
+    "box_stats": box_stats_from,
+    "comorbidity_co_occurrence": comorbidity_co_occurrence_from,
+    "duration_drug_share": duration_drug_share_from,
+    "duration_class_share": duration_class_share_from,
+    "screen_strata": screen_strata_from,
+    "kaplan_meier": kaplan_meier_from,
+    "kaplan_meier_by": kaplan_meier_by_from,
+    "kaplan_meier_by_class": kaplan_meier_by_class_from,
+    "survival_summary": survival_summary_from,
+    "logrank_by": logrank_by_from,
+    "mann_whitney_by_flag": mann_whitney_by_flag_from,
+    "cox_main": cox_main_from,
+    "cox_ridge_main": cox_ridge_main_from,
+    "cox_fit_stats": cox_fit_stats_from,
+    "forest_table": forest_table_from,
+    "cox_by_group": cox_by_group_from,
+    "subgroup_contrast": subgroup_contrast_from,
+    "interaction_screen": interaction_screen_from,
+    "duration_interaction_screen": duration_interaction_screen_from,
+    "drug_sequences": drug_sequences_from,
+    "sequence_diversity": sequence_diversity_from,
+    "distinct_drug_distribution": distinct_drug_distribution_from,
+    "collapsed_pathways": collapsed_pathways_from,
+    "top_pathways": top_pathways_from,
+    "drug_transitions": drug_transitions_from,
+    "transition_matrix": transition_matrix_from,
+    "transition_matrix_margins": transition_matrix_margins_from,
+    "top_transitions": top_transitions_from,
+}
+
+
+def run_study(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """Every result of the study as named tables, computed from the record tables.
+
+    The extract and both analysis frames are written once to the work folder;
+    every result is then built from those written frames.
+    """
+    frames = records_frames(spark, location, persist=True)
+    results = {"exposure_frame": frames.exposures, "patient_frame": frames.patients}
+    for name, build in STUDY_RESULTS.items():
+        results[name] = build(frames)
+    return results
+
+
+def run_study_job(spark: SparkSession, location: str) -> DataFrame:
+    """Run the whole study, write every result table, and list them with their row counts."""
+    rows = []
+    for name, df in run_study(spark, location).items():
+        written = materialize(df, f"study_{name}")
+        rows.append((name, written.count()))
+    return spark.createDataFrame(rows, "result string, n_rows bigint")
