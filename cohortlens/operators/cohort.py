@@ -28,6 +28,7 @@ from cohortlens.operators.temporal import (
     require_observation,
     two_anchor_hit,
 )
+from cohortlens.sources.store import materialize
 from cohortlens.operators.vocabulary import (
     ConceptSet,
     decode_concepts,
@@ -87,8 +88,13 @@ class CohortInputs:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def tag_inputs(tables: dict[str, DataFrame], spec: CohortSpec) -> CohortInputs:
-    """Expand the code sets and tag drug and condition rows with them (one scan each)."""
+def tag_inputs(tables: dict[str, DataFrame], spec: CohortSpec, persist: bool = False) -> CohortInputs:
+    """Expand the code sets and tag drug and condition rows with them (one scan each).
+
+    With ``persist`` the tagged rows -- the study's drugs and diagnoses, a
+    small share of the record tables -- are written once to the work folder,
+    so the several rules that read them do not rescan the record tables.
+    """
     codes = expand_concept_sets(tables["concept_ancestor"], spec.concept_sets)
     drug_codes = codes.where(F.col("set_name").isin(spec.entry_set, spec.follow_set))
     drugs = match_events(tables["drug_exposure"], "drug_concept_id", drug_codes)
@@ -102,6 +108,10 @@ def tag_inputs(tables: dict[str, DataFrame], spec: CohortSpec) -> CohortInputs:
     rollup = rollup_to_ancestor(
         tables["concept_ancestor"], tables["concept"], spec.roots(spec.follow_set)
     ) if "concept" in tables else None
+    if persist:
+        drugs = materialize(drugs, "tagged_drugs")
+        if conditions is not None:
+            conditions = materialize(conditions, "tagged_conditions")
     return CohortInputs(codes, drugs, conditions, rollup, tables)
 
 

@@ -81,16 +81,23 @@ def match_events(events: DataFrame, code_col: str, codes: DataFrame) -> DataFram
 def decode_concepts(df: DataFrame, concepts: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add ``out_name = concept_name`` for each ``{out_name: code_column}``; unknown codes give null.
 
-    The dictionary is narrowed to the codes that occur before it is broadcast
-    (left joins keep every row of ``df``).
+    The dictionary is first narrowed to the codes that occur in any of the
+    columns (one distinct over their union), and that lookup is broadcast
+    after a size check.  Left joins keep every row of ``df``; a code column
+    with few values (gender, race) would otherwise skew a shuffle join.
     """
-    names = concepts.select("concept_id", "concept_name")
-    out = df
-    for i, (out_name, code_col) in enumerate(columns.items()):
-        key = f"_decode_id_{i}"
-        used = out.select(F.col(code_col).alias(key)).distinct()
-        lookup = names.join(used, names.concept_id == used[key], "left_semi").select(
-            F.col("concept_id").alias(key), F.col("concept_name").alias(out_name)
+    used = None
+    for code_col in columns.values():
+        part = df.select(F.col(code_col).alias("_code"))
+        used = part if used is None else used.unionByName(part)
+    used = used.distinct()
+    lookup = broadcast_if_small(
+        concepts.join(used, concepts.concept_id == used["_code"], "left_semi").select(
+            F.col("concept_id").alias("_code"), "concept_name"
         )
-        out = out.join(broadcast_if_small(lookup), out[code_col] == lookup[key], "left").drop(key)
+    )
+    out = df
+    for out_name, code_col in columns.items():
+        named = lookup.select(F.col("_code").alias(f"_code_{out_name}"), F.col("concept_name").alias(out_name))
+        out = out.join(named, out[code_col] == named[f"_code_{out_name}"], "left").drop(f"_code_{out_name}")
     return out

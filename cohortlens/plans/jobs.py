@@ -58,9 +58,9 @@ def _tables(spark: SparkSession, location: str, names=COHORT_TABLES) -> dict[str
     return load_tables(spark, location, tuple(names))
 
 
-def _inputs(spark, location, spec=study.STUDY, names=COHORT_TABLES):
+def _inputs(spark, location, spec=study.STUDY, names=COHORT_TABLES, persist=False):
     tables = _tables(spark, location, names)
-    return tables, co.tag_inputs(tables, spec)
+    return tables, co.tag_inputs(tables, spec, persist)
 
 
 # ---------------------------------------------------------------- sources
@@ -251,7 +251,7 @@ def collapse_drug_eras_job(spark: SparkSession, location: str, pad: int = 0) ->
 
 
 def _build(spark, location, spec, names, name):
-    tables, inputs = _inputs(spark, location, spec, names)
+    tables, inputs = _inputs(spark, location, spec, names, persist=True)
     extract = co.build_cohort(tables, spec, inputs)
     return materialize(extract, name, order_by=co.EXTRACT_ORDER)
 
@@ -321,7 +321,7 @@ def export_frames(spark: SparkSession, location: str) -> Frames:
 
 def records_frames(spark: SparkSession, location: str, persist: bool = False) -> Frames:
     """Frames computed straight from the record tables; the extract is written once."""
-    tables, inputs = _inputs(spark, location)
+    tables, inputs = _inputs(spark, location, persist=True)
     extract = materialize(co.build_cohort(tables, study.STUDY, inputs), "extract", order_by=co.EXTRACT_ORDER)
     return frames_from_extract(extract, persist)
 
