@@ -320,11 +320,24 @@ def rule_attrition(person: DataFrame, index: DataFrame, flags: DataFrame) -> Dat
     )
 
 
-def build_cohort(tables: dict[str, DataFrame], spec: CohortSpec, inputs: CohortInputs | None = None) -> DataFrame:
-    """The cohort extract: one row per member × qualifying period × later exposure × ingredient."""
-    inputs = inputs or tag_inputs(tables, spec)
+def build_cohort(
+    tables: dict[str, DataFrame],
+    spec: CohortSpec,
+    inputs: CohortInputs | None = None,
+    persist: bool = False,
+) -> DataFrame:
+    """The cohort extract: one row per member × qualifying period × later exposure × ingredient.
+
+    With ``persist`` the index events and the per-person condition summary,
+    each read by several rules, are written once to the work folder.
+    """
+    inputs = inputs or tag_inputs(tables, spec, persist)
     index = index_events(inputs, tables["observation_period"], spec)
+    if persist:
+        index = materialize(index, "index_events")
     cond = condition_summary(index, inputs, spec)
+    if persist:
+        cond = materialize(cond, "condition_summary")
     flags = rule_flags(index, inputs, spec, cond)
     members = index.join(flags.where("passes_all").select(KEY), KEY, "left_semi")
     demo = decode_concepts(

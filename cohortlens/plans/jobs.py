@@ -252,7 +252,7 @@ def collapse_drug_eras_job(spark: SparkSession, location: str, pad: int = 0) ->
 
 def _build(spark, location, spec, names, name):
     tables, inputs = _inputs(spark, location, spec, names, persist=True)
-    extract = co.build_cohort(tables, spec, inputs)
+    extract = co.build_cohort(tables, spec, inputs, persist=True)
     return materialize(extract, name, order_by=co.EXTRACT_ORDER)
 
 
@@ -322,7 +322,9 @@ def export_frames(spark: SparkSession, location: str) -> Frames:
 def records_frames(spark: SparkSession, location: str, persist: bool = False) -> Frames:
     """Frames computed straight from the record tables; the extract is written once."""
     tables, inputs = _inputs(spark, location, persist=True)
-    extract = materialize(co.build_cohort(tables, study.STUDY, inputs), "extract", order_by=co.EXTRACT_ORDER)
+    extract = materialize(
+        co.build_cohort(tables, study.STUDY, inputs, persist=True), "extract", order_by=co.EXTRACT_ORDER
+    )
     return frames_from_extract(extract, persist)
 
 
