@@ -306,48 +306,45 @@ def crosstab_share(df: DataFrame, row: str, col: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def screen_strata(
     df: DataFrame, splits: Sequence[tuple[str, str, Sequence[str]]], min_n: int
 ) -> DataFrame:
     """Per subgroup of each split: its size and which covariates take two or more values.
 
     One scan: every row is unpivoted into its split levels, and min and max of
-    each covariate per ``(label, level)`` decide whether it varies.
+    each covariate per ``(label, level)`` decide whether it varies.  The
+    expressions are SQL text, so their size does not multiply JVM calls.
     """
     all_covs = sorted({c for _, _, covs in splits for c in covs})
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(label).alias("label"), F.col(col).cast("string").alias("level"))
-                for label, col, _ in splits
-            ]
-        )
+    pairs = ", ".join(
+        f"named_struct('label', {_lit(label)}, 'level', CAST({_q(col)} AS STRING))" for label, col, _ in splits
     )
-    long = df.select(pairs.alias("_s"), *all_covs).select("_s.label", "_s.level", *all_covs)
-    long = long.where(F.col("level").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in all_covs:
-        aggs.append((F.min(c) != F.max(c)).alias(f"v_{c}"))
+    long = df.selectExpr(f"explode(array({pairs})) AS _s", *[_q(c) for c in all_covs]).selectExpr(
+        "_s.label AS label", "_s.level AS level", *[_q(c) for c in all_covs]
+    ).where("level IS NOT NULL")
+    aggs = [F.expr("count(1) AS n")] + [
+        F.expr(f"coalesce(min({_q(c)}) <> max({_q(c)}), false) AS {_q('v_' + c)}") for c in all_covs
+    ]
     per = long.groupBy("label", "level").agg(*aggs)
-    rows = []
-    for label, _, covs in splits:
-        part = per.where(F.col("label") == label).select(
-            "label", "level", "n",
-            F.explode(
-                F.array(
-                    *[F.struct(F.lit(c).alias("covariate"), F.coalesce(F.col(f"v_{c}"), F.lit(False)).alias("varies")) for c in covs]
-                )
-            ).alias("_c"),
-        )
-        rows.append(part)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    any_varies = F.max(F.col("_c.varies").cast("int")).over(W.partitionBy("label", "level")) == 1
-    return out.select(
-        F.concat(F.col("label"), F.lit("="), F.col("level")).alias("stratum"),
-        F.col("_c.covariate").alias("covariate"),
-        F.col("n").cast("bigint").alias("n"),
-        F.col("_c.varies").alias("varies"),
-        ((F.col("n") >= min_n) & any_varies).alias("fitted"),
+    cases = " ".join(
+        f"WHEN {_lit(label)} THEN array("
+        + ", ".join(f"named_struct('covariate', {_lit(c)}, 'varies', {_q('v_' + c)})" for c in covs)
+        + ")"
+        for label, _, covs in splits
+    )
+    rows = per.selectExpr("label", "level", "n", f"explode(CASE label {cases} END) AS _c")
+    return rows.selectExpr(
+        "concat(label, '=', level) AS stratum",
+        "_c.covariate AS covariate",
+        "CAST(n AS BIGINT) AS n",
+        "_c.varies AS varies",
+        f"n >= {int(min_n)} AND max(CAST(_c.varies AS INT)) OVER (PARTITION BY label, level) = 1 AS fitted",
     )

@@ -498,6 +498,11 @@ def forest_table_from(f: Frames) -> DataFrame:
     return coef.select("covariate", "hr", "ci_low", "ci_high", rank.cast("int").alias("rank"))
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _subgroup_models(pf: DataFrame) -> tuple[list[cx.CoxModel], list[tuple[str, str, str]]]:
     """Ridge models per level of each split; skips levels under the minimum size.
 
@@ -517,7 +522,10 @@ def _subgroup_models(pf: DataFrame) -> tuple[list[cx.CoxModel], list[tuple[str,
             if not use:
                 continue
             models.append(
-                cx.CoxModel(stratum, use, study.RIDGE_PENALTY, rows=stratum, where=F.col(col).cast("string") == level)
+                cx.CoxModel(
+                    stratum, use, study.RIDGE_PENALTY, rows=stratum,
+                    where=f"CAST(`{col}` AS STRING) = {_sql_text(level)}",
+                )
             )
             labels.append((stratum, label, level))
     return models, labels
@@ -553,7 +561,7 @@ def subgroup_contrast_from(f: Frames) -> DataFrame:
             if sizes.get((flag, str(side)), 0) < study.CONTRAST_MIN_N:
                 continue
             models.append(
-                cx.CoxModel(f"{name}|{side}", tuple(covs), study.RIDGE_PENALTY, rows=f"{flag}={side}", where=F.col(flag) == side)
+                cx.CoxModel(f"{name}|{side}", tuple(covs), study.RIDGE_PENALTY, rows=f"{flag}={side}", where=f"`{flag}` = {side}")
             )
     res = cx.fit_cox(pf, TIME, EVENT, models)
     rows = []
@@ -590,9 +598,7 @@ def _interaction_models(pf: DataFrame, tests) -> tuple[DataFrame, list[cx.CoxMod
         term = f"{a}_x_{b}"
         frame = frame.withColumn(term, F.col(a) * F.col(b))
         main = tuple(dict.fromkeys((a, b) + tuple(adjust)))
-        need = F.lit(True)
-        for c in main:
-            need = need & F.col(c).isNotNull()
+        need = " AND ".join(f"`{c}` IS NOT NULL" for c in main)
         rows_key = "complete:" + ",".join(sorted(main))
         models.append(cx.CoxModel(f"{label}|reduced", main, study.RIDGE_PENALTY, rows=rows_key, where=need))
         models.append(cx.CoxModel(f"{label}|full", main + (term,), study.RIDGE_PENALTY, rows=rows_key, where=need))

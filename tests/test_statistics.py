@@ -184,8 +184,8 @@ def test_batched_fits_equal_single_fits(spark):
     df = spark.createDataFrame(rows, "t int, e int, a double, b double, g int")
     models = [
         CoxModel("all", ("a", "b"), 0.1),
-        CoxModel("g0", ("a", "b"), 0.1, rows="g=0", where=df.g == 0),
-        CoxModel("g1", ("a",), 0.0, rows="g=1", where=df.g == 1),
+        CoxModel("g0", ("a", "b"), 0.1, rows="g=0", where="g = 0"),
+        CoxModel("g1", ("a",), 0.0, rows="g=1", where="g = 1"),
     ]
     together = fit_cox(df, "t", "e", models)
     for m in models:
