@@ -466,11 +466,33 @@ def _main_models() -> list[cx.CoxModel]:
     ]
 
 
+MAIN_NAMES = ("main", "ridge")
+
+
+def _cox_frame(f: Frames) -> DataFrame:
+    """Patient features with every interaction product the study's screens use."""
+    if "cox_frame" not in f.cache:
+        terms = {
+            f"{a}_x_{b}": F.col(a) * F.col(b)
+            for _, a, b, _ in study.INTERACTION_TESTS + study.DURATION_INTERACTION_TESTS
+        }
+        f.cache["cox_frame"] = f.features.withColumns(terms)
+    return f.cache["cox_frame"]
+
+
+def _fits(f: Frames, models: list[cx.CoxModel]) -> dict[str, cx.CoxResult]:
+    """Fit the models not fitted yet for these frames, all in one batch; return every fit."""
+    fits = f.cache.setdefault("fits", {})
+    missing = [m for m in models if m.name not in fits]
+    if missing:
+        wanted = [n for n in MAIN_NAMES if any(m.name == n for m in missing)]
+        fits.update(cx.fit_cox(_cox_frame(f), TIME, EVENT, missing, concordance=wanted))
+    return fits
+
+
 def _main_fits(f: Frames) -> dict[str, cx.CoxResult]:
-    """The main model and its ridge refit, fitted together once per set of frames."""
-    if "main" not in f.cache:
-        f.cache["main"] = cx.fit_cox(f.features, TIME, EVENT, _main_models(), concordance=True)
-    return f.cache["main"]
+    """The main model and its ridge refit (with concordance), fitted together."""
+    return _fits(f, _main_models())
 
 
 def cox_main_from(f: Frames) -> DataFrame:
@@ -532,9 +554,8 @@ def _subgroup_models(pf: DataFrame) -> tuple[list[cx.CoxModel], list[tuple[str,
 
 
 def cox_by_group_from(f: Frames) -> DataFrame:
-    pf = f.features
-    models, _ = _subgroup_models(pf)
-    res = cx.fit_cox(pf, TIME, EVENT, models)
+    models, _ = _subgroup_models(f.features)
+    res = _fits(f, models)
     rows = []
     for m in models:
         r = res[m.name]
@@ -546,8 +567,8 @@ def cox_by_group_from(f: Frames) -> DataFrame:
     return report(f.spark.createDataFrame(rows, schema))
 
 
-def subgroup_contrast_from(f: Frames) -> DataFrame:
-    pf = f.features
+def _contrast_models(pf: DataFrame) -> list[cx.CoxModel]:
+    """Ridge models for both values of each contrast flag with enough patients."""
     sizes = {
         (r["flag"], r["side"]): r["count"]
         for r in ds.unpivot_levels(pf, [c[1] for c in study.CONTRASTS])
@@ -563,7 +584,12 @@ def subgroup_contrast_from(f: Frames) -> DataFrame:
             models.append(
                 cx.CoxModel(f"{name}|{side}", tuple(covs), study.RIDGE_PENALTY, rows=f"{flag}={side}", where=f"`{flag}` = {side}")
             )
-    res = cx.fit_cox(pf, TIME, EVENT, models)
+    return models
+
+
+def subgroup_contrast_from(f: Frames) -> DataFrame:
+    models = _contrast_models(f.features)
+    res = {m.name: r for m in models for r in [_fits(f, models)[m.name]]}
     rows = []
     for name, flag, covs in study.CONTRASTS:
         sides = {s: res.get(f"{name}|{s}") for s in (0, 1)}
@@ -591,24 +617,21 @@ def subgroup_contrast_from(f: Frames) -> DataFrame:
     return report(f.spark.createDataFrame(rows, schema))
 
 
-def _interaction_models(pf: DataFrame, tests) -> tuple[DataFrame, list[cx.CoxModel]]:
+def _interaction_models(tests) -> list[cx.CoxModel]:
+    """Reduced and full ridge models of each effect-modification test, on complete cases."""
     models = []
-    frame = pf
     for label, a, b, adjust in tests:
         term = f"{a}_x_{b}"
-        frame = frame.withColumn(term, F.col(a) * F.col(b))
         main = tuple(dict.fromkeys((a, b) + tuple(adjust)))
         need = " AND ".join(f"`{c}` IS NOT NULL" for c in main)
         rows_key = "complete:" + ",".join(sorted(main))
         models.append(cx.CoxModel(f"{label}|reduced", main, study.RIDGE_PENALTY, rows=rows_key, where=need))
         models.append(cx.CoxModel(f"{label}|full", main + (term,), study.RIDGE_PENALTY, rows=rows_key, where=need))
-    return frame, models
+    return models
 
 
 def _interaction_screen(f: Frames, tests) -> DataFrame:
-    pf = f.features
-    frame, models = _interaction_models(pf, tests)
-    res = cx.fit_cox(frame, TIME, EVENT, models)
+    res = _fits(f, _interaction_models(tests))
     rows = []
     for label, a, b, _ in tests:
         full, reduced = res[f"{label}|full"], res[f"{label}|reduced"]
@@ -869,9 +892,13 @@ def run_study(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """Every result of the study as named tables, computed from the record tables.
 
     The extract and both analysis frames are written once to the work folder;
-    every result is then built from those written frames.
+    every result is then built from those written frames, and all Cox models
+    of the study are fitted in one batch.
     """
     frames = records_frames(spark, location, persist=True)
+    models = _main_models() + _subgroup_models(frames.features)[0] + _contrast_models(frames.features)
+    models += _interaction_models(study.INTERACTION_TESTS + study.DURATION_INTERACTION_TESTS)
+    _fits(frames, models)
     results = {"exposure_frame": frames.exposures, "patient_frame": frames.patients}
     for name, build in STUDY_RESULTS.items():
         results[name] = build(frames)
