@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -255,10 +255,12 @@ def rule_flags(
         .withColumn("has_second_line", F.lit(True))
     )
     excluded = "excl_window" if spec.exclusion_rule == EXCLUDE_WINDOW else "excl_two_anchor"
-    demo_ok = (
-        F.col("gender_concept_id").isin(*spec.genders)
-        & F.col("race_concept_id").isin(*spec.races)
-        & F.col("ethnicity_concept_id").isin(*spec.ethnicities)
+    demo_ok = attributes_allowed(
+        {
+            "gender_concept_id": spec.genders,
+            "race_concept_id": spec.races,
+            "ethnicity_concept_id": spec.ethnicities,
+        }
     )
     out = (
         cond.select(KEY, "index_date", "has_diagnosis", excluded)
@@ -268,19 +270,52 @@ def rule_flags(
             KEY,
             "index_date",
             F.col("has_diagnosis").alias("has_t2dm"),
-            F.coalesce(
-                (F.year("index_date") - F.col("year_of_birth")) >= spec.min_age, F.lit(False)
-            ).alias("adult"),
+            old_enough("index_date", "year_of_birth", spec.min_age).alias("adult"),
             (~F.col(excluded)).alias("no_pregnancy"),
             F.coalesce(F.col("has_second_line"), F.lit(False)).alias("has_second_line"),
-            F.coalesce(demo_ok, F.lit(False)).alias("allowed_demographics"),
+            demo_ok.alias("allowed_demographics"),
         )
     )
-    all_ = F.lit(True)
-    any_ = F.lit(False)
-    for _, r in RULE_STEPS:
-        all_, any_ = all_ & F.col(r), any_ | F.col(r)
-    return out.withColumns({"passes_all": all_, "passes_any": any_})
+    rules = [r for _, r in RULE_STEPS]
+    return out.withColumns({"passes_all": combine_rules(rules, "all"), "passes_any": combine_rules(rules, "any")})
+
+
+def age_at(index_col: str, birth_year_col: str) -> Column:
+    """Age as index year minus birth year, ignoring birthdays."""
+    return F.year(index_col) - F.col(birth_year_col)
+
+
+def old_enough(index_col: str, birth_year_col: str, min_age: int) -> Column:
+    """``age_at >= min_age``; a missing birth year fails."""
+    return F.coalesce(age_at(index_col, birth_year_col) >= min_age, F.lit(False))
+
+
+def attributes_allowed(allowed: dict[str, tuple[int, ...]]) -> Column:
+    """AND of allow-lists over code columns; a null code fails."""
+    cond = F.lit(True)
+    for col, codes in allowed.items():
+        cond = cond & F.col(col).isin(*codes)
+    return F.coalesce(cond, F.lit(False))
+
+
+def require_age(index: DataFrame, person: DataFrame, min_age: int) -> DataFrame:
+    """Index rows of people at least ``min_age`` in the index year."""
+    joined = index.join(person.select(KEY, "year_of_birth"), KEY, "inner")
+    return joined.where(old_enough("index_date", "year_of_birth", min_age)).drop("year_of_birth")
+
+
+def require_attributes(df: DataFrame, allowed: dict[str, tuple[int, ...]]) -> DataFrame:
+    """Rows whose code columns are all in their allow-lists."""
+    return df.where(attributes_allowed(allowed))
+
+
+def combine_rules(rules: list[str], mode: str = "all") -> Column:
+    """AND (``all``) or OR (``any``) of boolean rule columns."""
+    cols = [F.col(r) for r in rules]
+    out = cols[0]
+    for c in cols[1:]:
+        out = (out & c) if mode == "all" else (out | c)
+    return out
 
 
 RULE_STEPS = (
