@@ -49,9 +49,11 @@ def ship_to_workers(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
     Arrow-batched Python stages refer to library functions by module name.
-    When the package is not installed on the workers (set
-    ``COHORTLENS_INSTALLED_ON_WORKERS=1`` where it is), a zip of it is built
-    on the driver once per application and distributed with ``addPyFile``.
+    In local mode, unless ``COHORTLENS_INSTALLED_ON_WORKERS=1`` says the
+    package is installed for the workers' Python, a zip of it is built once per
+    application and distributed with ``addPyFile``.  On a cluster the package
+    is expected to be installed in the executors' environment, as any other
+    dependency of the job.
     """
     import os
     import tempfile
@@ -61,7 +63,7 @@ def ship_to_workers(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    if os.environ.get("COHORTLENS_INSTALLED_ON_WORKERS") == "1":
+    if os.environ.get("COHORTLENS_INSTALLED_ON_WORKERS") == "1" or not sc.master.startswith("local"):
         _SHIPPED.add(app)
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
