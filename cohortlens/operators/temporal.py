@@ -297,6 +297,22 @@ def latest_as_of(
     return out.withColumn(f"{prefix}_flag", F.coalesce(F.col(f"{prefix}_flag"), F.lit(0)))
 
 
+def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row of each key group by ``order`` (ascending, nulls last), as a whole row.
+
+    A per-key ``min`` over a struct of the order columns followed by the rest
+    of the row: it aggregates map-side, so a key holding many rows is never
+    gathered into one window partition.  Fully identical rows tie harmlessly;
+    rows equal on ``order`` are broken by the remaining columns.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    parts = []
+    for i, c in enumerate(order):
+        parts += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_o{i}")]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*parts, *[F.col(c) for c in rest])).alias("_r"))
+    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
 def collapse_eras(
     df: DataFrame,
     keys: list[str],

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.text import clean_lower, clean_upper, strip_edges
 from cohortlens.operators.features import bin_column, count_flags, indicator, map_values, one_hot
+from cohortlens.operators.temporal import first_per_key
 from cohortlens.plans import study
 
 KEY = "person_id"
@@ -75,17 +76,9 @@ def exposure_frame(extract: DataFrame) -> DataFrame:
 
 def first_per_person(exposures: DataFrame) -> DataFrame:
     """Each person's earliest exposure row: start date, then drug name, then end date (nulls last)."""
-    rest = [c for c in exposures.columns if c != KEY]
-    order = [
-        F.col("second_line_start_date").isNull().alias("_o1"),
-        F.col("second_line_start_date").alias("_o2"),
-        F.col("second_line_drug_name").isNull().alias("_o3"),
-        F.col("second_line_drug_name").alias("_o4"),
-        F.col("second_line_end_date").isNull().alias("_o5"),
-        F.col("second_line_end_date").alias("_o6"),
-    ]
-    picked = exposures.groupBy(KEY).agg(F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("_r"))
-    return picked.select(KEY, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    return first_per_key(
+        exposures, [KEY], ["second_line_start_date", "second_line_drug_name", "second_line_end_date"]
+    ).select(*exposures.columns)
 
 
 def patient_steps(first: DataFrame) -> dict[str, object]:
