@@ -28,6 +28,7 @@ from cohortlens.operators.temporal import (
     require_observation,
     two_anchor_hit,
 )
+from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.sources.store import materialize
 from cohortlens.operators.vocabulary import (
     ConceptSet,
@@ -208,9 +209,8 @@ def follow_exposures(index: DataFrame, inputs: CohortInputs, spec: CohortSpec) -
     anchor = anchors(index, "index_date")
     ex = inputs.drugs.where(F.col("set_name") == spec.follow_set)
     joined = ex.join(anchor, KEY, "inner").where(F.col("drug_exposure_start_date") >= F.col("index_date"))
-    rolled = joined.join(
-        F.broadcast(inputs.rollup), joined.drug_concept_id == inputs.rollup.concept_id, "inner"
-    )
+    rollup = broadcast_if_small(inputs.rollup)
+    rolled = joined.join(rollup, joined.drug_concept_id == rollup.concept_id, "inner")
     return rolled.select(
         KEY,
         F.col("ingredient_name").alias("second_line_drug_name"),

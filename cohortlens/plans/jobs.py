@@ -22,6 +22,7 @@ from cohortlens.operators import cox as cx
 from cohortlens.operators import describe as ds
 from cohortlens.operators import pathways as pw
 from cohortlens.operators import survival as sv
+from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.operators.temporal import KEY, anchors, collapse_eras, latest_as_of, occurrence_rule
 from cohortlens.operators.vocabulary import (
     decode_concepts,
@@ -239,7 +240,8 @@ def collapse_drug_eras_job(spark: SparkSession, location: str, pad: int = 0) ->
         F.col("drug_exposure_end_date").isNotNull()
         & (F.col("drug_exposure_end_date") >= F.col("drug_exposure_start_date"))
     )
-    mapped = ex.join(F.broadcast(rollup), ex.drug_concept_id == rollup.concept_id, "inner").select(
+    rollup = broadcast_if_small(rollup)
+    mapped = ex.join(rollup, ex.drug_concept_id == rollup.concept_id, "inner").select(
         KEY, "ingredient_name", "drug_exposure_start_date", "drug_exposure_end_date"
     )
     return collapse_eras(
