@@ -1,0 +1,31 @@
+"""The ordered scan used for very large persons gives the same steps as the windows.
+
+The rows are made up: one person with thousands of exposures spread over many
+partitions, and many small persons.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+from cohortlens.operators import pathways as pw
+
+
+def test_scan_equals_windows_with_a_hot_person(spark):
+    rng = random.Random(3)
+    start = dt.date(2009, 1, 1)
+    rows = [(7, start + dt.timedelta(days=r // 3), rng.choice("ab")) for r in range(6000)]
+    for pid in range(1, 300):
+        for _ in range(rng.randint(1, 12)):
+            rows.append((1000 + pid, start + dt.timedelta(days=rng.randint(0, 50)), rng.choice("abc")))
+    df = spark.createDataFrame(rows, "person_id long, d date, drug string")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        windows = sorted(tuple(r) for r in pw.collapsed_steps(df, "person_id", "d", "drug").collect())
+        scan = sorted(tuple(r) for r in pw.collapsed_steps(df, "person_id", "d", "drug", hot_rows=0).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert windows == scan
+    hot = [r for r in scan if r[0] == 7]
+    assert [r[3] for r in sorted(hot, key=lambda r: r[3])] == list(range(len(hot)))
