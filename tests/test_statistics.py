@@ -223,3 +223,38 @@ def test_concordance_matches_pair_count(spark):
                 conc += score[i] > score[j]
                 ties += score[i] == score[j]
     assert res.concordance == pytest.approx((conc + 0.5 * ties) / comp, abs=1e-12)
+
+
+def _pair_count(t, e, score):
+    conc = ties = comp = 0.0
+    for i in range(len(t)):
+        if not e[i]:
+            continue
+        for j in range(len(t)):
+            if t[j] > t[i] or (t[j] == t[i] and not e[j]):
+                comp += 1
+                conc += score[i] > score[j]
+                ties += score[i] == score[j]
+    return (conc + 0.5 * ties) / comp
+
+
+def test_concordance_split_into_score_buckets_matches_pair_count(spark, monkeypatch):
+    import cohortlens.operators.cox as cox
+
+    rng = np.random.default_rng(11)
+    n = 150
+    t = rng.integers(1, 12, n)
+    e = (rng.random(n) < 0.6).astype(int)
+    a = rng.integers(0, 6, n).astype(float)
+    b = np.round(rng.normal(size=n), 1)
+    # Odd rows: one score value repeated at many times, and a run of ties at one time.
+    a[:25] = 2.0
+    b[:25] = 0.0
+    t[25:40] = 4
+    df = spark.createDataFrame(
+        [(int(x), int(y), float(p), float(q)) for x, y, p, q in zip(t, e, a, b)], "t int, e int, a double, b double"
+    )
+    monkeypatch.setattr(cox, "CONCORDANCE_CELLS_PER_BUCKET", 9)
+    res = fit_cox(df, "t", "e", [CoxModel("m", ("a", "b"))], concordance=True)["m"]
+    score = np.round(a * res.coef[0] + b * res.coef[1], 9)
+    assert res.concordance == pytest.approx(_pair_count(t, e, score), abs=1e-9)
