@@ -325,17 +325,27 @@ def collapse_eras(
     Intervals are taken in start order; one starts a new era when its start
     is after the largest end seen so far plus ``pad`` days.  Returns one row
     per era with ``era_start_date``, ``era_end_date`` and ``n_exposures``.
-    The window is partitioned by the group keys (person and ingredient).
+    Rows must have an end on or after their start, and ``pad`` must not be
+    negative.
+
+    Rows sharing a group and a start date always fall into one era, so they
+    are first reduced to their largest end and their count -- an aggregate
+    combined map-side.  The window partitioned by the group keys then holds
+    at most one row per distinct start date, however many exposures one
+    person has.
     """
-    w = W.partitionBy(*keys).orderBy(start_col, end_col)
-    prev_end = F.max(end_col).over(w.rowsBetween(W.unboundedPreceding, -1))
-    starts = F.when(
-        prev_end.isNull() | (F.col(start_col) > F.date_add(prev_end, pad)), 1
-    ).otherwise(0)
-    flagged = df.withColumn("_new", starts)
-    numbered = flagged.withColumn("_era", F.sum("_new").over(w.rowsBetween(W.unboundedPreceding, 0)))
+    if pad < 0:
+        raise ValueError("pad must not be negative")
+    per_start = df.groupBy(*keys, start_col).agg(
+        F.max(end_col).alias("_end"), F.count(F.lit(1)).alias("_n")
+    )
+    w = W.partitionBy(*keys).orderBy(start_col)
+    prev_end = F.max("_end").over(w.rowsBetween(W.unboundedPreceding, -1))
+    opens = prev_end.isNull() | (F.col(start_col) > F.date_add(prev_end, pad))
+    flagged = per_start.withColumn("_open", F.when(opens, F.col(start_col)))
+    numbered = flagged.withColumn("_era", F.max("_open").over(w.rowsBetween(W.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "_era").agg(
         F.min(start_col).alias("era_start_date"),
-        F.max(end_col).alias("era_end_date"),
-        F.count(F.lit(1)).alias("n_exposures"),
+        F.max("_end").alias("era_end_date"),
+        F.sum("_n").alias("n_exposures"),
     ).drop("_era")

@@ -111,3 +111,44 @@ def test_subgroup_model_equals_numpy_ridge_fit_on_its_rows(spark):
     coef, _ = _fit_numpy(time, event, x, study.RIDGE_PENALTY)
     for c, b in zip(covs, coef):
         assert got[c] == pytest.approx(round(math.exp(b), 6), abs=2e-6)
+
+
+def _eras_by_loop(rows, pad):
+    out = []
+    by_key = {}
+    for k, i, s, e in rows:
+        by_key.setdefault((k, i), []).append((s, e))
+    for (k, i), spans in by_key.items():
+        spans.sort()
+        cur = None
+        for s, e in spans:
+            if cur is None or (s - cur[1]).days > pad:
+                if cur is not None:
+                    out.append((k, i, *cur))
+                cur = [s, e, 1]
+            else:
+                cur[1] = max(cur[1], e)
+                cur[2] += 1
+        out.append((k, i, *cur))
+    return sorted(tuple(r) for r in out)
+
+
+def test_eras_of_a_person_with_many_rows_match_a_loop(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(21)
+    base = dt.date(2009, 1, 1)
+    rows = []
+    # One person holds most rows, many of them on the same few start dates.
+    for _ in range(400):
+        s = base + dt.timedelta(days=int(rng.integers(0, 60)) * 3)
+        rows.append((7, "a", s, s + dt.timedelta(days=int(rng.integers(0, 4)))))
+    for p in range(1, 6):
+        for _ in range(10):
+            s = base + dt.timedelta(days=int(rng.integers(0, 200)))
+            rows.append((p, "b" if p % 2 else "a", s, s + dt.timedelta(days=int(rng.integers(0, 10)))))
+    rows += rows[:30]
+    df = spark.createDataFrame(rows, "person_id long, ingredient string, s date, e date")
+    for pad in (0, 1, 5):
+        got = sorted(tuple(r) for r in collapse_eras(df, ["person_id", "ingredient"], "s", "e", pad).collect())
+        assert got == _eras_by_loop(rows, pad)
