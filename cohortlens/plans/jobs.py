@@ -445,6 +445,11 @@ def logrank_by_from(f: Frames) -> DataFrame:
     return report(sv.logrank(f.patients, TIME, EVENT, study.CURVE_VARIABLES))
 
 
+def logrank_by_class_from(f: Frames) -> DataFrame:
+    """k-sample log-rank test of time to escalation across first second-line drug classes."""
+    return report(sv.logrank(f.features, TIME, EVENT, ["first_drug_class"]))
+
+
 def mann_whitney_by_flag_from(f: Frames) -> DataFrame:
     return report(sv.mann_whitney(f.patients, TIME, study.FLAG_NAMES))
 
@@ -773,6 +778,10 @@ def logrank_by_job(spark: SparkSession, location: str) -> DataFrame:
     return logrank_by_from(export_frames(spark, location))
 
 
+def logrank_by_class_job(spark: SparkSession, location: str) -> DataFrame:
+    return logrank_by_class_from(export_frames(spark, location))
+
+
 def mann_whitney_by_flag_job(spark: SparkSession, location: str) -> DataFrame:
     return mann_whitney_by_flag_from(export_frames(spark, location))
 
@@ -850,6 +859,16 @@ def top_pathways_from_records_job(spark: SparkSession, location: str) -> DataFra
     return top_pathways_from(records_frames(spark, location))
 
 
+def survival_summary_from_records_job(spark: SparkSession, location: str) -> DataFrame:
+    """Median survival per curve level, computed straight from the record tables."""
+    return survival_summary_from(records_frames(spark, location))
+
+
+def cox_main_from_records_job(spark: SparkSession, location: str) -> DataFrame:
+    """The main Cox model fitted on the patient frame built straight from the record tables."""
+    return cox_main_from(records_frames(spark, location))
+
+
 # ---------------------------------------------------------------- the whole study
 
 STUDY_RESULTS = {
@@ -869,6 +888,7 @@ STUDY_RESULTS = {
     "kaplan_meier_by_class": kaplan_meier_by_class_from,
     "survival_summary": survival_summary_from,
     "logrank_by": logrank_by_from,
+    "logrank_by_class": logrank_by_class_from,
     "mann_whitney_by_flag": mann_whitney_by_flag_from,
     "cox_main": cox_main_from,
     "cox_ridge_main": cox_ridge_main_from,

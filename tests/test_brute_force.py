@@ -152,3 +152,51 @@ def test_eras_of_a_person_with_many_rows_match_a_loop(spark):
     for pad in (0, 1, 5):
         got = sorted(tuple(r) for r in collapse_eras(df, ["person_id", "ingredient"], "s", "e", pad).collect())
         assert got == _eras_by_loop(rows, pad)
+
+
+def test_logrank_by_first_drug_class_matches_brute_force(spark):
+    frames = jobs.export_frames(spark, data_dir("sf0.01"))
+    got = jobs.logrank_by_class_from(frames).collect()[0]
+    rows = frames.features.select("time_to_escalation", "event", "first_drug_class").dropna().collect()
+    counts = {}
+    for r in rows:
+        counts[r[2]] = counts.get(r[2], 0) + 1
+    rows = [r for r in rows if counts[r[2]] >= 2]
+    time = np.array([r[0] for r in rows])
+    event = np.array([r[1] for r in rows])
+    group = np.array([r[2] for r in rows])
+    assert got["variable"] == "first_drug_class" and got["n_groups"] == len(set(group))
+    assert got["chi2"] == pytest.approx(_logrank_numpy(time, event, group), rel=1e-6, abs=1e-6)
+
+
+def test_records_survival_summary_overall_matches_brute_force(spark):
+    location = data_dir("sf0.01")
+    got = {(r["variable"], r["level"]): r for r in jobs.survival_summary_from_records_job(spark, location).collect()}
+    rows = jobs.records_frames(spark, location).patients.select("time_to_escalation", "event").collect()
+    time = np.array([r[0] for r in rows])
+    event = np.array([r[1] for r in rows])
+    surv, median = 1.0, None
+    for t in sorted(set(time)):
+        at_risk = (time >= t).sum()
+        surv *= 1 - ((time == t) & (event == 1)).sum() / at_risk
+        if surv <= 0.5 + 1e-12 and median is None:
+            median = int(t)
+    overall = got[("all", "all")]
+    assert overall["n"] == len(rows) and overall["events"] == int(event.sum())
+    assert overall["median_survival"] == median
+    assert overall["mean_duration"] == pytest.approx(time.mean(), abs=1e-6)
+
+
+def test_records_main_model_matches_numpy_fit(spark):
+    location = data_dir("sf0.01")
+    got = {r["covariate"]: r["hr"] for r in jobs.cox_main_from_records_job(spark, location).collect()}
+    covs = [c for c in study.MAIN_COVARIATES if c in got]
+    rows = jobs.records_frames(spark, location).features.select(
+        "time_to_escalation", "event", *covs
+    ).dropna().collect()
+    time = np.array([r[0] for r in rows], dtype=float)
+    event = np.array([r[1] for r in rows])
+    x = np.array([[float(r[2 + i]) for i in range(len(covs))] for r in rows])
+    coef, _ = _fit_numpy(time, event, x)
+    for c, b in zip(covs, coef):
+        assert got[c] == pytest.approx(round(math.exp(b), 6), abs=2e-6)
