@@ -143,6 +143,14 @@ def cohort_rule_attrition_job(spark: SparkSession, location: str) -> DataFrame:
     return co.rule_attrition(tables["person"], index, flags)
 
 
+def cohort_attrition_with_labs_job(spark: SparkSession, location: str) -> DataFrame:
+    """Step counts under the older rule version, whose pregnancy rule needs two anchors."""
+    spec = study.STUDY_WITH_LABS
+    tables, inputs = _inputs(spark, location, spec, _RULE_TABLES)
+    index = co.index_events(inputs, tables["observation_period"], spec)
+    return co.rule_attrition(tables["person"], index, co.rule_flags(index, inputs, spec))
+
+
 def pregnancy_exclusion_v23_job(spark: SparkSession, location: str) -> DataFrame:
     spec = study.STUDY_WITH_LABS
     tables, inputs = _inputs(spark, location, spec, ("drug_exposure", "observation_period", "condition_occurrence", "concept_ancestor"))
