@@ -40,3 +40,26 @@ def test_csv_export_to_exposure_frame(spark):
         "glyburide", "FEMALE", "White", "Not Hispanic or Latino",
     )
     assert (r["days_to_drug"], r["study_period_days"], r["censor_date"]) == (40, 334, None)
+
+
+def test_built_extract_round_trips_through_csv_and_parquet_exports(spark):
+    from cohortlens.operators.cohort import EXTRACT_ORDER
+    from cohortlens.plans import jobs
+    from cohortlens.sources.extract import read_extract
+    from cohortlens.sources.store import write_table
+    from support import data_dir
+
+    built = jobs.build_cohort_job(spark, data_dir("sf0.001"))
+    names = [c for c, _ in EXTRACT_TEXT_SCHEMA]
+    expected = sorted(tuple(r) for r in built.select(*names).collect())
+    assert expected
+    folder = tempfile.mkdtemp(prefix="cohortlens-export-")
+    as_text = built.select(
+        *[F.col(c).cast("string").alias(c) if t == "date" else F.col(c) for c, t in built.dtypes if c in names]
+    )
+    write_table(built.select(*names), os.path.join(folder, "csv"), "csv", order_by=EXTRACT_ORDER)
+    write_table(as_text.select(*names), os.path.join(folder, "parquet"), "parquet", order_by=EXTRACT_ORDER)
+    from_csv = read_extract_csv(spark, os.path.join(folder, "csv"))
+    from_parquet = read_extract(spark, os.path.join(folder, "parquet"))
+    for typed in (from_csv, from_parquet):
+        assert sorted(tuple(r) for r in typed.select(*names).collect()) == expected
