@@ -28,6 +28,7 @@ from cohortlens.operators.temporal import (
     require_observation,
     two_anchor_hit,
 )
+from cohortlens.functions.dates import date_pair_key, first_of_pair, second_of_pair
 from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.sources.store import materialize
 from cohortlens.operators.vocabulary import (
@@ -117,16 +118,16 @@ def tag_inputs(tables: dict[str, DataFrame], spec: CohortSpec, persist: bool = F
 
 
 def _first_exposure(exposures: DataFrame) -> DataFrame:
-    """Per person the earliest exposure: start, then end (nulls last); repeats are one."""
-    order = F.struct(
-        F.col("drug_exposure_start_date").alias("s"),
-        F.col("drug_exposure_end_date").isNull().alias("n"),
-        F.col("drug_exposure_end_date").alias("e"),
-    )
-    return exposures.groupBy(KEY).agg(F.min(order).alias("_f")).select(
+    """Per person the earliest exposure: start, then end (nulls last); repeats are one.
+
+    Both dates are packed into one long that sorts like the pair, so the pick
+    is a hash aggregate of a ``min``, combined map-side.
+    """
+    key = date_pair_key(F.col("drug_exposure_start_date"), F.col("drug_exposure_end_date"))
+    return exposures.groupBy(KEY).agg(F.min(key).alias("_f")).select(
         KEY,
-        F.col("_f.s").alias("index_date"),
-        F.col("_f.e").alias("index_end_date"),
+        first_of_pair(F.col("_f")).alias("index_date"),
+        second_of_pair(F.col("_f")).alias("index_end_date"),
     )
 
 

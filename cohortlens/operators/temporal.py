@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from cohortlens.functions.dates import date_pair_key, first_of_pair, second_of_pair
+
 KEY = "person_id"
 
 
@@ -84,10 +86,21 @@ def require_observation(
 
 
 def anchors(index: DataFrame, index_col: str, extra: Iterable[str] = (), key: str = KEY) -> DataFrame:
-    """One anchor row per person (the earliest index row) with ``extra`` columns."""
+    """One anchor row per person (the earliest index row) with ``extra`` columns.
+
+    With one extra date column, ties on the index date go to the earliest
+    extra date (a missing one last), and both dates are packed into one long
+    so that the pick is a hash aggregate.
+    """
     extra = list(extra)
     if not extra:
         return index.groupBy(key).agg(F.min(index_col).alias(index_col))
+    types = dict(index.dtypes)
+    if len(extra) == 1 and types.get(index_col) == "date" and types.get(extra[0]) == "date":
+        packed = F.min(date_pair_key(F.col(index_col), F.col(extra[0]))).alias("_a")
+        return index.groupBy(key).agg(packed).select(
+            key, first_of_pair(F.col("_a")).alias(index_col), second_of_pair(F.col("_a")).alias(extra[0])
+        )
     first = F.min(F.struct(F.col(index_col), *[F.col(c) for c in extra])).alias("_a")
     return index.groupBy(key).agg(first).select(key, "_a.*")
 
