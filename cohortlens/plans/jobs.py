@@ -683,7 +683,7 @@ def drug_sequences_from(f: Frames) -> DataFrame:
 
 
 def sequence_diversity_from(f: Frames) -> DataFrame:
-    return pw.sequence_diversity(drug_sequences_from(f), KEY)
+    return pw.sequence_diversity(f.exposures, KEY, DRUG)
 
 
 def distinct_drug_distribution_from(f: Frames) -> DataFrame:
