@@ -57,6 +57,7 @@ def rollup_to_ancestor(
     One row per closure row: a product under two roots gives two rows.  Roots
     without a concept row are left out.
     """
+    # At most one row per root (concept ids are unique), so the lookup is broadcast.
     names = concepts.where(F.col("concept_id").isin(*[int(r) for r in roots])).select(
         F.col("concept_id").alias("ingredient_id"), F.col("concept_name").alias("ingredient_name")
     )
