@@ -200,3 +200,70 @@ def test_records_main_model_matches_numpy_fit(spark):
     coef, _ = _fit_numpy(time, event, x)
     for c, b in zip(covs, coef):
         assert got[c] == pytest.approx(round(math.exp(b), 6), abs=2e-6)
+
+
+def _penalised_fit(time, event, x, lam):
+    """Coefficients and penalised log-likelihood of a row-level NumPy ridge Cox fit."""
+    from test_statistics import _efron_numpy
+
+    coef, _ = _fit_numpy(time, event, x, lam)
+    sd = x.std(0, ddof=1)
+    z = (x - x.mean(0)) / sd
+    b = coef * sd
+    return coef, _efron_numpy(time, event, z, b)[0] - len(time) * lam * 0.5 * float(b @ b)
+
+
+@pytest.mark.parametrize("which", [0, 4, 8])
+def test_interaction_test_matches_nested_numpy_fits(spark, which):
+    frames = jobs.export_frames(spark, data_dir("sf0.01"))
+    label, a, b, adjust = study.INTERACTION_TESTS[which]
+    got = {r["test"]: r for r in jobs.interaction_screen_from(frames).collect()}[label]
+    main = list(dict.fromkeys((a, b) + tuple(adjust)))
+    rows = frames.features.select("time_to_escalation", "event", *main).dropna().collect()
+    time = np.array([r[0] for r in rows], dtype=float)
+    event = np.array([r[1] for r in rows])
+    x = np.array([[float(v) for v in r[2:]] for r in rows])
+    keep = x.std(0, ddof=1) > 0
+    assert keep[main.index(a)] and keep[main.index(b)]
+    product = x[:, main.index(a)] * x[:, main.index(b)]
+    reduced_x = x[:, keep]
+    full_x = np.column_stack([reduced_x, product])
+    _, ll_reduced = _penalised_fit(time, event, reduced_x, study.RIDGE_PENALTY)
+    coef_full, ll_full = _penalised_fit(time, event, full_x, study.RIDGE_PENALTY)
+    assert got["n"] == len(rows)
+    assert got["lr_statistic"] == pytest.approx(2 * (ll_full - ll_reduced), abs=2e-6)
+    assert got["interaction_hr"] == pytest.approx(math.exp(coef_full[-1]), rel=1e-6, abs=2e-6)
+
+
+def test_rank_sum_job_matches_brute_force(spark):
+    frames = jobs.export_frames(spark, data_dir("sf0.01"))
+    got = {r["flag"]: r for r in jobs.mann_whitney_by_flag_from(frames).collect()}
+    pf = frames.patients.select("time_to_escalation", *study.FLAG_NAMES).collect()
+    for flag in study.FLAG_NAMES:
+        x0 = np.array([r[0] for r in pf if r[flag] == 0], dtype=float)
+        x1 = np.array([r[0] for r in pf if r[flag] == 1], dtype=float)
+        r = got[flag]
+        assert (r["n0"], r["n1"]) == (len(x0), len(x1))
+        if len(x0) == 0 or len(x1) == 0:
+            assert r["status"] == "skipped"
+            continue
+        pooled = np.concatenate([x0, x1])
+        ranks = np.empty(len(pooled))
+        ranks[np.argsort(pooled, kind="stable")] = np.arange(1, len(pooled) + 1)
+        for value in np.unique(pooled):
+            ranks[pooled == value] = ranks[pooled == value].mean()
+        u = ranks[: len(x0)].sum() - len(x0) * (len(x0) + 1) / 2
+        assert r["u"] == pytest.approx(u, abs=1e-6)
+
+
+def test_forest_table_ranks_the_main_model_by_hazard_ratio(spark):
+    frames = jobs.export_frames(spark, data_dir("sf0.01"))
+    main = {r["covariate"]: r for r in jobs.cox_main_from(frames).collect()}
+    forest = sorted(jobs.forest_table_from(frames).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in forest] == list(range(1, len(main) + 1))
+    assert sorted(r["covariate"] for r in forest) == sorted(main)
+    expected = sorted(main.values(), key=lambda r: (r["hr"], r["covariate"]))
+    assert [r["covariate"] for r in forest] == [r["covariate"] for r in expected]
+    for r in forest:
+        m = main[r["covariate"]]
+        assert (r["hr"], r["ci_low"], r["ci_high"]) == (m["hr"], m["ci_low"], m["ci_high"])
