@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from cohortlens.functions.distributions import chi2_sf
 from cohortlens.operators.pathways import transition_matrix
 from cohortlens.operators.survival import logrank, mann_whitney
 from cohortlens.operators.temporal import collapse_eras
@@ -267,3 +268,29 @@ def test_forest_table_ranks_the_main_model_by_hazard_ratio(spark):
     for r in forest:
         m = main[r["covariate"]]
         assert (r["hr"], r["ci_low"], r["ci_high"]) == (m["hr"], m["ci_low"], m["ci_high"])
+
+
+@pytest.mark.parametrize("model,lam", [("main", 0.0), ("ridge", study.RIDGE_PENALTY)])
+def test_fit_stats_match_numpy_fit_and_pair_count(spark, model, lam):
+    from test_statistics import _efron_numpy, _pair_count
+
+    frames = jobs.export_frames(spark, data_dir("sf0.01"))
+    got = {r["model"]: r for r in jobs.cox_fit_stats_from(frames).collect()}[model]
+    covs = list(study.MAIN_COVARIATES)
+    rows = frames.features.select("time_to_escalation", "event", *covs).dropna().collect()
+    time = np.array([r[0] for r in rows], dtype=float)
+    event = np.array([r[1] for r in rows])
+    x = np.array([[float(v) for v in r[2:]] for r in rows])
+    x = x[:, x.std(0, ddof=1) > 0]
+    coef, ll = _penalised_fit(time, event, x, lam)
+    sd = x.std(0, ddof=1)
+    ll0 = _efron_numpy(time, event, (x - x.mean(0)) / sd, np.zeros(x.shape[1]))[0]
+    p = x.shape[1]
+    assert (got["n"], got["events"], got["p"], got["lr_df"]) == (len(rows), int(event.sum()), p, p)
+    assert got["log_likelihood"] == pytest.approx(ll, abs=2e-6)
+    assert got["log_likelihood_null"] == pytest.approx(ll0, abs=2e-6)
+    assert got["partial_aic"] == pytest.approx(2 * p - 2 * ll, abs=5e-6)
+    assert got["lr_statistic"] == pytest.approx(2 * (ll - ll0), abs=5e-6)
+    assert got["lr_p"] == pytest.approx(chi2_sf(2 * (ll - ll0), p), abs=2e-6)
+    score = np.round(x @ coef, 9)
+    assert got["concordance"] == pytest.approx(_pair_count(time, event, score), abs=2e-6)
