@@ -294,3 +294,27 @@ def test_fit_stats_match_numpy_fit_and_pair_count(spark, model, lam):
     assert got["lr_p"] == pytest.approx(chi2_sf(2 * (ll - ll0), p), abs=2e-6)
     score = np.round(x @ coef, 9)
     assert got["concordance"] == pytest.approx(_pair_count(time, event, score), abs=2e-6)
+
+
+def test_sex_contrast_matches_numpy_ridge_fits_per_side(spark):
+    frames = jobs.export_frames(spark, data_dir("sf0.01"))
+    name, flag, covs = study.CONTRASTS[0]
+    got = {r["covariate"]: r for r in jobs.subgroup_contrast_from(frames).collect() if r["contrast"] == name}
+    for side in (0, 1):
+        rows = (
+            frames.features.where(f"{flag} = {side}")
+            .select("time_to_escalation", "event", *covs)
+            .dropna()
+            .collect()
+        )
+        if len(rows) < study.CONTRAST_MIN_N:
+            continue
+        time = np.array([r[0] for r in rows], dtype=float)
+        event = np.array([r[1] for r in rows])
+        x = np.array([[float(v) for v in r[2:]] for r in rows])
+        varies = x.std(0, ddof=1) > 0
+        coef, _ = _fit_numpy(time, event, x[:, varies], study.RIDGE_PENALTY)
+        fitted = [c for c, v in zip(covs, varies) if v]
+        for c, b in zip(fitted, coef):
+            assert got[c][f"n_{side}"] == len(rows)
+            assert got[c][f"hr_{side}"] == pytest.approx(round(math.exp(b), 6), abs=2e-6)
