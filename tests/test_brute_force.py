@@ -318,3 +318,28 @@ def test_sex_contrast_matches_numpy_ridge_fits_per_side(spark):
         for c, b in zip(fitted, coef):
             assert got[c][f"n_{side}"] == len(rows)
             assert got[c][f"hr_{side}"] == pytest.approx(round(math.exp(b), 6), abs=2e-6)
+
+
+def test_table_scan_counts_every_row(spark):
+    import duckdb
+    import os
+
+    location = data_dir("odd")
+    got = {r["table"]: r["n_rows"] for r in jobs.load_tables_job(spark, location).collect()}
+    assert len(got) == 7
+    for table, n in got.items():
+        path = os.path.join(location, f"{table}.parquet")
+        assert n == duckdb.connect().execute(f"SELECT count(*) FROM read_parquet('{path}')").fetchone()[0]
+
+
+def test_whole_study_equals_the_jobs_run_one_by_one(spark):
+    location = data_dir("sf0.001")
+    results = jobs.run_study(spark, location)
+    frames = jobs.records_frames(spark, location)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    for name in ("top_pathways", "kaplan_meier_by", "logrank_by_class", "cox_main", "interaction_screen", "cox_by_group"):
+        assert rows(results[name]) == rows(jobs.STUDY_RESULTS[name](frames)), name
+    assert rows(results["patient_frame"]) == rows(frames.patients)
