@@ -61,7 +61,7 @@ ROLES = {
 _ROLE_OF = {name: role for role, names in ROLES.items() for name in names.split()}
 
 # Prior weights for content: what a name says counts until labelled pages say otherwise.
-PRIOR = {"content": 4.0, "hidden": -12.0} | {role: -10.0 for role in ROLES if role != "content"}
+PRIOR = {"content": 4.0, "links": -4.0, "hidden": -12.0} | {role: -10.0 for role in ROLES if role != "content"}
 
 Block = tuple[str, tuple[str, ...]]
 
@@ -194,7 +194,7 @@ def own_labels(blocks: list[Block]) -> list[int] | None:
     """Labels that the markup of a page gives its blocks, or None if it names no article."""
     if not any("content" in features for _, features in blocks):
         return None
-    away = set(PRIOR) - {"content"}
+    away = set(PRIOR) - {"content", "links"}
     return [int("content" in features and away.isdisjoint(features)) for _, features in blocks]
 
 
@@ -226,7 +226,7 @@ def train_page_model(pages: list[list[tuple[tuple[str, ...], int]]], steps: int
             backward[i] = np.where(there[i + 1][:, None], step, 0.0)
         total = np.logaddexp.reduce(forward[-1], axis=1)
         share = np.exp(forward[..., 1] + backward[..., 1] - total) * there
-        gradient = np.einsum("ijk,ij->k", present, (truth - share) * there) - 0.1 * (weights - centre)
+        gradient = np.einsum("ijk,ij->k", present, (truth - share) * there) - 2.0 * (weights - centre)
         pairs = np.zeros((2, 2))
         for a in (0, 1):
             for b in (0, 1):
