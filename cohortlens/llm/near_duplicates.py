@@ -7,10 +7,10 @@ signature value, and a shingle stops once it can no longer be first anywhere.
 Two texts agree in a register with their probability Jaccard similarity.
 
 Bands of registers put similar texts into shared buckets.  The members of a
-bucket are compared with two members drawn at random, never all with all, and
-the similarity of each pair is verified on whole shingle sets.  Buckets whose
-members do not all belong to one class yet are drawn from again until a round
-finds no new link.
+bucket are compared with two of them drawn at random, never all with all, and
+the similarity of each pair is verified on whole shingle sets.  Similar texts
+share several buckets, each with its own draw, so that a large group of near
+copies is linked through many of its members.
 """
 
 from __future__ import annotations
@@ -139,19 +139,14 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def _drawn_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with the two of them that a hash draws this turn.
-
-    ``members`` has ``bucket``, ``node`` and ``class``; pairs within a class are left out.
-    """
-    draw = F.struct(F.xxhash64("bucket", "node", F.lit(turn)).alias("draw"), "node", "class")
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of each bucket's members (``bucket``, ``node``) with two of them that a hash
+    draws, which differ from bucket to bucket."""
+    draw = F.struct(F.xxhash64("bucket", "node").alias("draw"), "node")
     drawn = members.groupBy("bucket").agg(F.min(draw).alias("a"), F.max(draw).alias("b")).where("a.node != b.node")
-    leaders = drawn.select("bucket", F.array("a", "b").alias("leaders"))
-    pairs = members.join(leaders, "bucket").select("node", "class", F.explode("leaders").alias("leader"))
-    pairs = pairs.where("node != leader.node and class != leader.class")
-    return pairs.select(
-        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
-    ).distinct()
+    leaders = drawn.select("bucket", F.array("a.node", "b.node").alias("leaders"))
+    pairs = members.join(leaders, "bucket").select("node", F.explode("leaders").alias("leader")).where("node != leader")
+    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
@@ -203,25 +198,10 @@ def near_duplicate_classes(
     """
     signed = materialize(signatures(docs, id_column, text_column), "signatures")
     members = signed.select("node", F.explode("bands").alias("bucket")).distinct()
-    members = members.withColumn("class", F.col("node"))
-    links, turn = None, 0
-    while True:
-        pairs = materialize(_drawn_pairs(members, turn), "candidate-pairs")
-        new = materialize(_verified(pairs, signed, similarity), "verified-links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        classes = connected_classes(links)
-        open_members = members.drop("class").join(classes, "node", "left")
-        open_members = open_members.withColumn("class", F.coalesce("class", "node"))
-        mixed = open_members.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
-        members = materialize(open_members.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        turn += 1
+    pairs = materialize(candidate_pairs(members), "candidate-pairs")
+    classes = connected_classes(_verified(pairs, signed, similarity))
     rows = signed.select("id", "node", (F.size("bands") == 0).alias("alone"))
-    if links is not None:
-        rows = rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    else:
-        rows = rows.withColumn("class", F.col("node"))
+    rows = rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = rows.where(~F.col("alone")).groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     rows = rows.join(first.where("n > 1").drop("n"), "class", "left")
     class_id = F.when(F.col("alone"), F.col("id")).otherwise(F.coalesce("first", "id"))
