@@ -287,15 +287,13 @@ def co_occurrence(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 def zero_filled_counts(df: DataFrame, row: str, col: str, value: str = "n") -> DataFrame:
     """Counts per ``(row, col)`` for every present row level × every present column level.
 
-    The grid is built with ``pivot`` (whose column levels are few and bounded)
-    and turned back to long form, so empty cells come out as 0.
+    The cells are counted first; the grid of their distinct levels, as large as the
+    result, is then joined with them, so any number of levels works.
     """
-    wide = df.groupBy(row).pivot(col).agg(F.count(F.lit(1))).fillna(0)
-    levels = [c for c in wide.columns if c != row]
-    if not levels:
-        return df.sparkSession.createDataFrame([], f"{row} string, {col} string, {value} bigint")
-    long = wide.unpivot([row], [F.col(f"`{c}`") for c in levels], col, value)
-    return long.select(row, col, F.col(value).cast("bigint").alias(value))
+    cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
+    grid = cells.select(row).distinct().crossJoin(cells.select(col).distinct())
+    filled = grid.join(cells, [row, col], "left")
+    return filled.select(row, col, F.coalesce("_n", F.lit(0)).cast("bigint").alias(value))
 
 
 def crosstab_share(df: DataFrame, row: str, col: str) -> DataFrame:

@@ -44,11 +44,12 @@ COHORT_TABLES = (
 
 
 def report(df: DataFrame) -> DataFrame:
-    """Round double columns to six decimals."""
+    """Round double columns to six decimals, but for p-values and copied laboratory values."""
+    exact = lambda name: name == "p" or name.startswith("p_") or name.endswith(("_p", "_value"))
     return df.select(
         *[
             F.round(F.col(f.name), REPORT_DECIMALS).alias(f.name)
-            if isinstance(f.dataType, T.DoubleType)
+            if isinstance(f.dataType, T.DoubleType) and not exact(f.name)
             else F.col(f.name)
             for f in df.schema.fields
         ]
@@ -68,14 +69,14 @@ def _inputs(spark, location, spec=study.STUDY, names=COHORT_TABLES, persist=Fals
 
 
 def load_tables_job(spark: SparkSession, location: str) -> DataFrame:
-    """Row and column counts of the seven record tables after the schema check."""
+    """Rows, columns and non-null values of the seven record tables after the schema check."""
     parts = []
     for name in RECORD_SCHEMAS:
         df = load_table(spark, location, name)
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table"), "n_rows", F.lit(len(df.columns)).alias("n_columns")
-            )
+            df.agg(
+                F.count(F.lit(1)).alias("n_rows"), sum(F.count(F.col(c)) for c in df.columns).alias("n_values")
+            ).select(F.lit(name).alias("table"), "n_rows", F.lit(len(df.columns)).alias("n_columns"), "n_values")
         )
     out = parts[0]
     for p in parts[1:]:
@@ -301,8 +302,9 @@ def patient_frame_job(spark: SparkSession, location: str) -> DataFrame:
 
 @dataclass
 class Frames:
-    """The exposure frame, the patient frame and the patient frame with features."""
+    """The cohort extract, the exposure frame, the patient frame and that with features."""
 
+    extract: DataFrame
     exposures: DataFrame
     patients: DataFrame
     features: DataFrame
@@ -321,7 +323,7 @@ def frames_from_extract(extract: DataFrame, persist: bool = False) -> Frames:
     feats = analysis.patient_features(analysis.patient_frame(ex))
     if persist:
         feats = materialize(feats, "patient_features")
-    return Frames(ex, feats.select(*analysis.PATIENT_COLUMNS), feats)
+    return Frames(extract, ex, feats.select(*analysis.PATIENT_COLUMNS), feats)
 
 
 def export_frames(spark: SparkSession, location: str) -> Frames:
@@ -332,9 +334,7 @@ def export_frames(spark: SparkSession, location: str) -> Frames:
 def records_frames(spark: SparkSession, location: str, persist: bool = False) -> Frames:
     """Frames computed straight from the record tables; the extract is written once."""
     tables, inputs = _inputs(spark, location, persist=True)
-    extract = materialize(
-        co.build_cohort(tables, study.STUDY, inputs, persist=True), "extract", order_by=co.EXTRACT_ORDER
-    )
+    extract = materialize(co.build_cohort(tables, study.STUDY, inputs, persist=True), "extract")
     return frames_from_extract(extract, persist)
 
 
@@ -619,7 +619,7 @@ def subgroup_contrast_from(f: Frames) -> DataFrame:
                         if t[0] == cov:
                             row = t
                 if row is None:
-                    vals += [r.n if r is not None else None, None, None, None, None]
+                    vals += [None] * 5
                 else:
                     seen = True
                     vals += [r.n, row[3], row[4], row[5], row[7]]
@@ -652,9 +652,12 @@ def _interaction_screen(f: Frames, tests) -> DataFrame:
         full, reduced = res[f"{label}|full"], res[f"{label}|reduced"]
         term = f"{a}_x_{b}"
         row = next((t for t in full.table() if t[0] == term), None)
-        if row is None or reduced.loglik is None:
+        if reduced.loglik is None or full.loglik is None:
             rows.append((label, full.n, None, None, None, None, None, None, None))
             continue
+        if row is None:  # the product is constant, so both models are the same
+            rows.append((label, full.n, None, None, None, None, 0.0, 1.0, "No"))
+            continue
         lr = 2.0 * (full.loglik - reduced.loglik)
         lr_p = chi2_sf(lr, 1)
         rows.append((label, full.n, row[3], row[4], row[5], row[7], lr, lr_p, "Yes" if lr_p is not None and lr_p < 0.05 else "No"))
@@ -929,7 +932,7 @@ def run_study(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     models = _main_models() + _subgroup_models(frames.features)[0] + _contrast_models(frames.features)
     models += _interaction_models(study.INTERACTION_TESTS + study.DURATION_INTERACTION_TESTS)
     _fits(frames, models)
-    results = {"exposure_frame": frames.exposures, "patient_frame": frames.patients}
+    results = {"cohort": frames.extract, "exposure_frame": frames.exposures, "patient_frame": frames.patients}
     for name, build in STUDY_RESULTS.items():
         results[name] = build(frames)
     return results

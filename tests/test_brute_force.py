@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -332,6 +333,34 @@ def test_table_scan_counts_every_row(spark):
         assert n == duckdb.connect().execute(f"SELECT count(*) FROM read_parquet('{path}')").fetchone()[0]
 
 
+def test_contrast_side_without_a_covariate_has_no_patient_count(spark):
+    rows = jobs.subgroup_contrast_job(spark, data_dir("odd")).collect()
+    assert rows
+    for r in rows:
+        for side in ("0", "1"):
+            assert (r[f"n_{side}"] is None) == (r[f"hr_{side}"] is None)
+
+
+def test_interaction_tests_always_name_a_modifier_or_none(spark):
+    for job in (jobs.interaction_screen_job, jobs.duration_interaction_screen_job):
+        for r in job(spark, data_dir("sf0.001")).collect():
+            assert r["modifier"] == ("Yes" if r["lr_p"] < 0.05 else "No")
+            if r["interaction_hr"] is None:
+                assert (r["lr_statistic"], r["lr_p"]) == (0.0, 1.0)
+
+
+def test_one_person_with_most_rows_has_a_pathway_of_distinct_days(spark):
+    from cohortlens.operators import pathways as pw
+
+    rows = [(7, dt.date(2009, 1, 1) + dt.timedelta(days=i % 40), "ab"[(i % 40) // 20]) for i in range(20_000)]
+    rows += [(8, dt.date(2009, 1, 1), "a")]
+    df = spark.createDataFrame(rows, "person_id long, d date, drug string")
+    paths = {r["person_id"]: r["pathway"] for r in pw.pathways(df, "person_id", "d", "drug").collect()}
+    assert paths == {7: "a → b", 8: "a"}
+    lists = {r["person_id"]: r["drug_sequence"] for r in pw.event_sequences(df, "person_id", "d", "drug").collect()}
+    assert lists == {7: ["a"] * 10_000 + ["b"] * 10_000, 8: ["a"]}
+
+
 def test_whole_study_equals_the_jobs_run_one_by_one(spark):
     location = data_dir("sf0.001")
     results = jobs.run_study(spark, location)
