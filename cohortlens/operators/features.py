@@ -46,17 +46,13 @@ def one_hot(
     """0/1 columns for every level but the reference; null gives all zeros.
 
     ``levels`` lists the levels (declared but unseen ones still get a column);
-    without it the distinct values are read, which must be few.  If the
-    reference is not among the levels, the first level is dropped instead.
-    ``names`` maps output column name to level; otherwise ``{prefix}_{level}``.
+    if the reference is not among them, the first one is dropped instead.  Or
+    ``names`` maps output column names to levels; otherwise ``{prefix}_{level}``.
     """
     if names is not None:
         return df.withColumns({out: indicator(F.col(col) == lvl) for out, lvl in names.items()})
     if levels is None:
-        distinct = df.select(col).where(F.col(col).isNotNull()).distinct().limit(10_001).collect()
-        if len(distinct) > 10_000:
-            raise ValueError(f"column {col!r} has too many levels for dummies")
-        levels = sorted(str(r[0]) for r in distinct)
+        raise ValueError("levels or names must be given")
     kept = [lvl for lvl in levels if lvl != reference]
     if reference not in levels:
         kept = list(levels[1:])

@@ -361,6 +361,14 @@ def describe_numeric_from(f: Frames) -> DataFrame:
     return report(ds.describe_numeric(pf, ["time_to_escalation", "age_at_index", "diabetes_duration_days"]))
 
 
+def model_covariate_summary_from(f: Frames) -> DataFrame:
+    """Every variable of the main Cox model described before it is fitted, also those without values."""
+    variables = ["time_to_escalation", "event", *study.MAIN_COVARIATES]
+    described = ds.describe_numeric(f.features, variables)
+    names = f.spark.createDataFrame([(v,) for v in variables], "variable string")
+    return report(names.join(described, "variable", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint"))))
+
+
 def frequency_tables_from(f: Frames) -> DataFrame:
     pf = f.features
     out = ds.frequency_table(
@@ -704,6 +712,11 @@ def top_pathways_from(f: Frames) -> DataFrame:
     return report(pw.top_pathways(paths, k=15))
 
 
+def class_pathways_from(f: Frames) -> DataFrame:
+    """How many people follow each pathway of drug classes."""
+    return report(pw.grouped_pathways(collapsed_pathways_from(f), study.PATHWAY_CLASSES))
+
+
 def drug_transitions_from(f: Frames) -> DataFrame:
     return pw.transitions(f.exposures, KEY, DATE, DRUG)
 
@@ -849,6 +862,14 @@ def top_pathways_job(spark: SparkSession, location: str) -> DataFrame:
     return top_pathways_from(export_frames(spark, location))
 
 
+def class_pathways_job(spark: SparkSession, location: str) -> DataFrame:
+    return class_pathways_from(export_frames(spark, location))
+
+
+def model_covariate_summary_job(spark: SparkSession, location: str) -> DataFrame:
+    return model_covariate_summary_from(export_frames(spark, location))
+
+
 def drug_transitions_job(spark: SparkSession, location: str) -> DataFrame:
     return drug_transitions_from(export_frames(spark, location))
 
@@ -884,6 +905,7 @@ def cox_main_from_records_job(spark: SparkSession, location: str) -> DataFrame:
 
 STUDY_RESULTS = {
     "describe_numeric": describe_numeric_from,
+    "model_covariate_summary": model_covariate_summary_from,
     "frequency_tables": frequency_tables_from,
     "comorbidity_count_distribution": comorbidity_count_distribution_from,
     "baseline_table": baseline_table_from,
@@ -914,6 +936,7 @@ STUDY_RESULTS = {
     "distinct_drug_distribution": distinct_drug_distribution_from,
     "collapsed_pathways": collapsed_pathways_from,
     "top_pathways": top_pathways_from,
+    "class_pathways": class_pathways_from,
     "drug_transitions": drug_transitions_from,
     "transition_matrix": transition_matrix_from,
     "transition_matrix_margins": transition_matrix_margins_from,

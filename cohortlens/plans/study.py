@@ -125,6 +125,16 @@ DRUG_CLASSES = {
 }
 OTHER_CLASS = "Other"
 
+# The six drug classes of the pathway summary by class; other drugs are "Other".
+PATHWAY_CLASSES = {
+    "Sulfonylureas": ("glipizide", "glyburide", "glimepiride"),
+    "TZDs": ("pioglitazone", "rosiglitazone"),
+    "DPP-4i": ("sitagliptin", "saxagliptin", "linagliptin", "alogliptin"),
+    "GLP-1 RA": ("semaglutide", "liraglutide", "dulaglutide", "exenatide"),
+    "SGLT-2i": ("empagliflozin", "dapagliflozin", "canagliflozin", "ertugliflozin"),
+    "Insulin": ("insulin glargine", "insulin detemir", "insulin degludec"),
+}
+
 FLAG_NAMES = ("hypertension", "depression", "chd", "ckd")
 
 # Race dummies against White; duration dummies against the first band.

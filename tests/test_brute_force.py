@@ -361,6 +361,36 @@ def test_one_person_with_most_rows_has_a_pathway_of_distinct_days(spark):
     assert lists == {7: ["a"] * 10_000 + ["b"] * 10_000, 8: ["a"]}
 
 
+def test_class_pathways_follow_drug_order_and_count_everyone(spark):
+    location = data_dir("odd")
+    group_of = {d: g for g, drugs in study.PATHWAY_CLASSES.items() for d in drugs}
+    want, people = {}, 0
+    for r in jobs.drug_sequences_job(spark, location).collect():
+        groups = [group_of.get(d, "Other") for d in r["drug_sequence"]]
+        path = " → ".join(g for i, g in enumerate(groups) if i == 0 or g != groups[i - 1])
+        want[path], people = want.get(path, 0) + 1, people + 1
+    got = {r["pathway"]: (r["n"], r["percent"]) for r in jobs.class_pathways_job(spark, location).collect()}
+    assert {p: n for p, (n, _) in got.items()} == want
+    assert all(abs(percent - 100 * n / people) < 1e-5 for n, percent in got.values())
+
+
+def test_covariate_summary_lists_every_variable(spark):
+    rows = {r["variable"]: r for r in jobs.model_covariate_summary_job(spark, data_dir("odd")).collect()}
+    assert set(rows) == {"time_to_escalation", "event", *study.MAIN_COVARIATES} and len(rows) == 15
+    patients = [r["male"] for r in jobs.export_frames(spark, data_dir("odd")).features.select("male").collect()]
+    values = [v for v in patients if v is not None]
+    assert rows["male"]["n"] == len(values) and abs(rows["male"]["mean"] - np.mean(values)) < 1e-5
+
+
+def test_constant_fractional_covariate_is_left_out(spark):
+    from cohortlens.operators import cox as cx
+
+    rows = [(float(1 + i % 30), 1, 60.7, float(i % 2)) for i in range(1000)]
+    frame = spark.createDataFrame(rows, "t double, e int, same double, x double")
+    result = cx.fit_cox(frame, "t", "e", [cx.CoxModel("m", ("same", "x"), 0.0)])["m"]
+    assert [t[0] for t in result.table()] == ["x"]
+
+
 def test_whole_study_equals_the_jobs_run_one_by_one(spark):
     location = data_dir("sf0.001")
     results = jobs.run_study(spark, location)
