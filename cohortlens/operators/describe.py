@@ -287,13 +287,15 @@ def co_occurrence(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 def zero_filled_counts(df: DataFrame, row: str, col: str, value: str = "n") -> DataFrame:
     """Counts per ``(row, col)`` for every present row level × every present column level.
 
-    The cells are counted first; the grid of their distinct levels, as large as the
-    result, is then joined with them, so any number of levels works.
+    The cells are counted first and gathered by row level.  Each row level then gets the
+    column levels of all of them, so the window holds no more than the result does, and
+    any number of levels works.
     """
     cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
-    grid = cells.select(row).distinct().crossJoin(cells.select(col).distinct())
-    filled = grid.join(cells, [row, col], "left")
-    return filled.select(row, col, F.coalesce("_n", F.lit(0)).cast("bigint").alias(value))
+    rows = cells.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(col, "_n"))).alias("_cells"))
+    levels = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(W.partitionBy())))
+    grid = rows.withColumn("_levels", levels).select(row, "_cells", F.explode("_levels").alias(col))
+    return grid.select(row, col, F.coalesce(F.col("_cells")[F.col(col)], F.lit(0)).cast("bigint").alias(value))
 
 
 def crosstab_share(df: DataFrame, row: str, col: str) -> DataFrame:
