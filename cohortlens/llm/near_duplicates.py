@@ -8,19 +8,21 @@ Two texts agree in a register with their probability Jaccard similarity.
 
 Bands of registers put similar texts into shared buckets.  The members of a
 bucket are compared with two of them drawn at random, never all with all, and
-the similarity of each pair is verified on whole shingle sets.  Similar texts
-share several buckets, each with its own draw, so that a large group of near
-copies is linked through many of its members.
+the similarity of each pair is verified on whole shingle sets.  A text can be
+similar to few members of a large group only, such as the one that all were
+copied from.  So members are compared again, across classes, with several
+members that have links by then, until a round finds no new link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,6 +141,17 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` of every bucket that holds more than one node."""
+    members = signed.select("node", F.explode("bands").alias("bucket")).distinct()
+    shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
+    return members.join(shared.select("bucket"), "bucket", "left_semi")
+
+
+def _ordered(left: str, right: str) -> list[Column]:
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
 def candidate_pairs(members: DataFrame) -> DataFrame:
     """Pairs of each bucket's members (``bucket``, ``node``) with two of them that a hash
     draws, which differ from bucket to bucket."""
@@ -146,7 +159,26 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     drawn = members.groupBy("bucket").agg(F.min(draw).alias("a"), F.max(draw).alias("b")).where("a.node != b.node")
     leaders = drawn.select("bucket", F.array("a.node", "b.node").alias("leaders"))
     pairs = members.join(leaders, "bucket").select("node", F.explode("leaders").alias("leader")).where("node != leader")
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    return pairs.select(*_ordered("node", "leader")).distinct()
+
+
+def pairs_across_classes(members: DataFrame, links: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each bucket's members with linked members of other classes: the one of most
+    links, and four that a hash draws anew each ``turn``."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    state = members.join(degrees, "node", "left").join(classes, "node", "left")
+    state = state.withColumn("class", F.coalesce("class", "node"))
+
+    def drawn(order: Column) -> Column:
+        return F.when(F.col("degree").isNotNull(), F.struct(order.alias("order"), "node", "class"))
+
+    first, second = (drawn(F.xxhash64("bucket", "node", F.lit(2 * turn + i))) for i in range(2))
+    picks = [F.max(drawn(F.col("degree"))), F.min(first), F.max(first), F.min(second), F.max(second)]
+    leaders = state.groupBy("bucket").agg(
+        F.array(*picks).alias("leaders"), (F.min("class") != F.max("class")).alias("mixed")
+    ).where("mixed and leaders[0] is not null")
+    pairs = state.join(leaders, "bucket").select("node", "class", F.explode("leaders").alias("leader"))
+    return pairs.where("class != leader.class").select(*_ordered("node", "leader.node")).distinct()
 
 
 def _verified(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
@@ -197,9 +229,17 @@ def near_duplicate_classes(
     class; an empty input gives an empty result.
     """
     signed = materialize(signatures(docs, id_column, text_column), "signatures")
-    members = signed.select("node", F.explode("bands").alias("bucket")).distinct()
+    members = materialize(shared_buckets(signed), "shared-buckets")
     pairs = materialize(candidate_pairs(members), "candidate-pairs")
-    classes = connected_classes(_verified(pairs, signed, similarity))
+    links = materialize(_verified(pairs, signed, similarity), "verified-links")
+    classes = connected_classes(links)
+    for turn in count():
+        pairs = materialize(pairs_across_classes(members, links, classes, turn), "candidate-pairs")
+        new = materialize(_verified(pairs, signed, similarity), "verified-links")
+        if new.isEmpty():
+            break
+        links = links.union(new)
+        classes = connected_classes(links)
     rows = signed.select("id", "node", (F.size("bands") == 0).alias("alone"))
     rows = rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = rows.where(~F.col("alone")).groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("n"))

@@ -201,6 +201,21 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert nd.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_copies_that_resemble_only_their_common_source_stay_together(spark):
+    rng = random.Random(16)
+    source = words(rng, 300).split()
+    texts = [" ".join(source)]
+    for i in range(150):
+        copy = list(source)
+        for at in rng.sample(range(2, 298, 5), 6):
+            copy[at] = f"changed{i}"
+        texts.append(" ".join(copy))
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert all(len(s & shingles[0]) >= 0.8 * len(s | shingles[0]) for s in shingles)
+    assert len(shingles[1] & shingles[2]) < 0.75 * len(shingles[1] | shingles[2])
+    assert {r["class_id"] for r in nd.near_duplicate_classes(table(spark, texts)).collect()} == {0}
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     shingle = np.arange(100, dtype=np.uint64) * np.uint64(977)
     left, right = np.r_[np.full(50, 1), np.full(50, 3)], np.full(100, 1)
