@@ -119,40 +119,42 @@ def patient_frame(exposures: DataFrame) -> DataFrame:
 def extract_attrition(typed_extract: DataFrame) -> DataFrame:
     """Rows and people through each cleaning step; day-0 rows counted at step 3.
 
-    Steps 1-3 are conditional counts over the exposure rows, steps 4-7 over
-    the first row per person; each step is one small aggregate.
+    One aggregate per person counts the rows of steps 1-3 and picks the first row
+    that the steps 4-7 look at; one total over it gives all steps.
     """
-    rows = with_follow_up_days(typed_extract)
-    within = F.col("second_line_start_date") <= F.col("cohort_end_date")
-    nonneg = within & (F.col("days_to_drug") >= 0)
-    no_day0 = F.lit(None).cast("bigint").alias("day0_rows")
-
-    def step(frame: DataFrame, n: int, name: str, cond, day0=None) -> DataFrame:
-        cond = F.coalesce(cond, F.lit(False))
-        d0 = no_day0 if day0 is None else F.count_if(F.coalesce(day0, F.lit(False))).alias("day0_rows")
-        return frame.agg(
-            F.count_if(cond).cast("bigint").alias("rows"),
-            F.count_distinct(F.when(cond, F.col(KEY))).cast("bigint").alias("persons"),
-            d0,
-        ).select(F.lit(n).alias("step"), F.lit(name).alias("step_name"), "rows", "persons", "day0_rows")
-
-    parts = [
-        step(rows, 1, "raw", F.lit(True)),
-        step(rows, 2, "within_follow_up", within),
-        step(rows, 3, "non_negative", nonneg, nonneg & (F.col("days_to_drug") == 0)),
-    ]
-    first = first_per_person(exposure_frame(typed_extract))
-    parts.append(step(first, 4, "first_per_person", F.lit(True)))
-    cum = F.lit(True)
-    for i, (name, c) in enumerate(patient_steps(first).items()):
-        cum = cum & c
-        parts.append(step(first, 5 + i, name, cum))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.col("step").cast("int"), "step_name", "rows", "persons", F.col("day0_rows").cast("bigint")
+    t = F.col("days_to_drug")
+    in_time = F.col("second_line_start_date") <= F.col("cohort_end_date")
+    rows = with_follow_up_days(clean_text(typed_extract))
+    order = ["second_line_start_date", "second_line_drug_name", "second_line_end_date"]
+    rest = [c for c in EXPOSURE_COLUMNS if c in rows.columns and c not in (KEY, *order)]
+    first = F.struct(
+        *[part for i, c in enumerate(order) for part in (F.col(c).isNull().alias(f"null_{i}"), F.col(c))], *rest
+    )
+    people = rows.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(in_time).alias("within_follow_up"),
+        F.count_if(in_time & (t >= 0)).alias("non_negative"),
+        F.count_if(in_time & (t == 0)).alias("day0"),
+        F.min(F.when(in_time & (t >= 0), first)).alias("first"),
+    )
+    people = people.select(KEY, "raw", "within_follow_up", "non_negative", "day0", "first.*")
+    kept = {"first_per_person": F.col("non_negative") > 0}
+    for name, passes in patient_steps(people).items():
+        kept[name] = F.coalesce([*kept.values()][-1] & passes, F.lit(False))
+    steps = {name: F.col(name) for name in ("raw", "within_follow_up", "non_negative")}
+    steps |= {name: passes.cast("bigint") for name, passes in kept.items()}
+    known = F.col(KEY).isNotNull()
+    totals = people.agg(
+        F.array(*[
+            F.struct(
+                F.lit(i).alias("step"), F.lit(name).alias("step_name"),
+                F.coalesce(F.sum(n), F.lit(0)).alias("rows"), F.count_if(known & (n > 0)).alias("persons"),
+                (F.coalesce(F.sum("day0"), F.lit(0)) if name == "non_negative" else F.lit(None).cast("bigint")).alias("day0_rows"),
+            )
+            for i, (name, n) in enumerate(steps.items(), 1)
+        ]).alias("steps")
     )
+    return totals.select(F.inline("steps"))
 
 
 def patient_features(patients: DataFrame) -> DataFrame:
