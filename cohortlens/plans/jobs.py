@@ -9,6 +9,7 @@ session's work folder and return it read back.
 
 from __future__ import annotations
 
+import calendar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,10 @@ from cohortlens.operators.vocabulary import (
     match_events,
     rollup_to_ancestor,
 )
-from cohortlens.plans import analysis, study
+from cohortlens.plans import analysis, starters, study
 from cohortlens.sources.extract import type_extract
 from cohortlens.sources.store import materialize
-from cohortlens.sources.tables import RECORD_SCHEMAS, load_table, load_tables, table_path
+from cohortlens.sources.tables import RECORD_SCHEMAS, check_columns, load_table, load_tables, table_path
 
 REPORT_DECIMALS = 6
 
@@ -901,6 +902,54 @@ def cox_main_from_records_job(spark: SparkSession, location: str) -> DataFrame:
     return cox_main_from(records_frames(spark, location))
 
 
+# ---------------------------------------------------------------- all metformin starters
+
+
+def _starters(spark: SparkSession, location: str) -> tuple[DataFrame, co.CohortInputs]:
+    """The starter frame, written once, and the tagged record rows it was built from."""
+    tables, inputs = _inputs(spark, location, names=COHORT_TABLES + ("measurement",), persist=True)
+    index = materialize(co.index_events(inputs, tables["observation_period"], study.STUDY), "index_events")
+    return materialize(starters.starter_frame(tables, inputs, index), "starter_frame"), inputs
+
+
+def starter_frame_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every eligible metformin starter with follow-up time and an escalation flag."""
+    return _starters(spark, location)[0]
+
+
+def escalation_incidence_job(spark: SparkSession, location: str) -> DataFrame:
+    """Probability of having escalated to each drug class by each day."""
+    return report(starters.escalation_incidence(_starters(spark, location)[0]))
+
+
+def metformin_adherence_job(spark: SparkSession, location: str) -> DataFrame:
+    """Share of days with metformin at hand, per starter."""
+    return report(starters.metformin_adherence(*_starters(spark, location)))
+
+
+def escalation_type_job(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each escalated person added the second-line drug to metformin or replaced it."""
+    _, inputs = _inputs(spark, location, names=("drug_exposure", "concept_ancestor"))
+    return starters.escalation_type(records_frames(spark, location).patients, inputs)
+
+
+def cohort_refresh_changes_job(spark: SparkSession, location: str) -> DataFrame:
+    """Who joined, left or moved since the entry window closed, as late records arrived."""
+    tables = _tables(spark, location, _RULE_TABLES)
+    closed = F.timestamp_seconds(F.lit(calendar.timegm(study.STUDY.entry_end.timetuple())))
+    early = dict(tables)
+    for name in ("drug_exposure", "condition_occurrence"):
+        loaded = spark.read.parquet(table_path(location, name)).where(F.col("loaded_at") < closed)
+        early[name] = check_columns(loaded, RECORD_SCHEMAS[name], name)
+
+    def members(version: dict[str, DataFrame]) -> DataFrame:
+        inputs = co.tag_inputs(version, study.STUDY)
+        index = co.index_events(inputs, version["observation_period"], study.STUDY)
+        return co.rule_flags(index, inputs, study.STUDY).where("passes_all").select(KEY, "index_date")
+
+    return starters.cohort_changes(members(early), members(tables))
+
+
 # ---------------------------------------------------------------- the whole study
 
 STUDY_RESULTS = {
