@@ -216,6 +216,16 @@ def test_copies_that_resemble_only_their_common_source_stay_together(spark):
     assert {r["class_id"] for r in nd.near_duplicate_classes(table(spark, texts)).collect()} == {0}
 
 
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    rng = random.Random(17)
+    texts = []
+    for _ in range(5):
+        text = words(rng, 204)
+        texts += [text, text + " again and again the same line is here" * 100]
+    classes = {r["doc_id"]: r["class_id"] for r in nd.near_duplicate_classes(table(spark, texts)).collect()}
+    assert classes == {i: i - i % 2 for i in range(10)}
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     shingle = np.arange(100, dtype=np.uint64) * np.uint64(977)
     left, right = np.r_[np.full(50, 1), np.full(50, 3)], np.full(100, 1)
