@@ -8,17 +8,17 @@ text repeats them, so two texts agree in a register with the Jaccard similarity
 of their sets, the one that is verified.
 
 Bands of registers put similar texts into shared buckets.  The members of a
-bucket are compared with two of them drawn at random, never all with all, and
-the similarity of each pair is verified on whole shingle sets.  A text can be
-similar to few members of a large group only, such as the one that all were
-copied from.  So members are compared again, across classes, with several
-members that have links by then, until a round finds no new link.
+bucket are first compared with two of them drawn at random, which joins dense
+groups into classes without comparing all with all.  Where a bucket still holds
+several classes, a bound settles every pair across them: ordered from the rarest
+shingle to the most frequent, two similar sets share one of their first few.
+Pairs that do are verified on whole shingle sets; no other pair can be similar.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,7 @@ BAND_ROWS = 5
 
 _SLICE_CHARS = 2_000_000
 _MAX_CACHED = 500_000
+_SLOTS = 1 << 22
 _EDGES = "\"'`´.,;:!?()[]{}<>«»„“”‘’*#$%&|-_/\\"
 
 
@@ -163,23 +164,77 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(*_ordered("node", "leader")).distinct()
 
 
-def pairs_across_classes(members: DataFrame, links: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with linked members of other classes: the one of most
-    links, and four that a hash draws anew each ``turn``."""
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    state = members.join(degrees, "node", "left").join(classes, "node", "left")
-    state = state.withColumn("class", F.coalesce("class", "node"))
+def in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``class`` of all members of buckets that hold more than one class."""
+    state = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = state.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
+    return state.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "class").distinct()
 
-    def drawn(order: Column) -> Column:
-        return F.when(F.col("degree").isNotNull(), F.struct(order.alias("order"), "node", "class"))
 
-    first, second = (drawn(F.xxhash64("bucket", "node", F.lit(2 * turn + i))) for i in range(2))
-    picks = [F.max(drawn(F.col("degree"))), F.min(first), F.max(first), F.min(second), F.max(second)]
-    leaders = state.groupBy("bucket").agg(
-        F.array(*picks).alias("leaders"), (F.min("class") != F.max("class")).alias("mixed")
-    ).where("mixed and leaders[0] is not null")
-    pairs = state.join(leaders, "bucket").select("node", "class", F.explode("leaders").alias("leader"))
-    return pairs.where("class != leader.class").select(*_ordered("node", "leader.node")).distinct()
+def slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many of the ``shingles`` sets hold a shingle of each slot, a part of its hash."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(_SLOTS, np.int64)
+        for batch in batches:
+            for held in batch["shingles"]:
+                np.add.at(counts, np.frombuffer(held, "<u4") % _SLOTS, 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": used.astype(np.int32), "n": counts[used]})
+
+    counted = sets.select("shingles").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    repeated = counted.where("n > 1").select("slot", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
+    counts = np.ones(_SLOTS, np.int32)
+    counts[repeated["slot"].to_numpy()] = repeated["n"].to_numpy()
+    return counts
+
+
+def first_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each set (``node``, ``class``, ``size``, ``place``, ``shingle``),
+    as many as a similar set can lack and one more, without those no other set has."""
+    shared = sets.sparkSession.sparkContext.broadcast(slot_counts(sets))
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            sizes, places, shingles = [], [], []
+            for held in batch["shingles"]:
+                held = np.frombuffer(held, "<u4")
+                counts = shared.value[held % _SLOTS]
+                order = np.lexsort((held, counts))[: len(held) - math.ceil(similarity * len(held) - 1e-6) + 1]
+                place = np.flatnonzero(counts[order] > 1)
+                sizes.append(len(held))
+                places.append(place)
+                shingles.append(held[order[place]])
+            rows = np.repeat(np.arange(len(batch)), [len(p) for p in places])
+            yield pd.DataFrame({
+                "node": batch["node"].to_numpy()[rows],
+                "class": batch["class"].to_numpy()[rows],
+                "size": np.array(sizes, np.int32)[rows],
+                "place": np.concatenate(places).astype(np.int32),
+                "shingle": np.concatenate(shingles).view(np.int32),
+            })
+
+    return sets.select("node", "class", "shingles").mapInPandas(first, "node long, class long, size int, place int, shingle int")
+
+
+def pairs_across_classes(members: DataFrame, classes: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of nodes of different classes in mixed buckets that can be similar enough.
+
+    Similar sets of sizes m and n share at least s = similarity / (1 + similarity) * (m + n)
+    shingles, so in any common order the first m - s + 1 of one and n - s + 1 of the other
+    have one in common.  Per shingle, the members of its largest class meet only the others.
+    """
+    mixed = materialize(in_mixed_buckets(members, classes), "mixed-buckets")
+    sets = signed.select("node", "shingles").join(broadcast_if_small(mixed), "node").dropDuplicates(["node"])
+    first = materialize(first_shingles(materialize(sets, "mixed-sets"), similarity), "first-shingles")
+    held = first.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = held.agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
+    others = first.join(largest.where("classes > 1"), "shingle").where("class != largest").drop("largest", "classes")
+    a, b = first.alias("a"), others.alias("b")
+    needed = f"ceil({similarity / (1 + similarity)!r}D * (a.size + b.size) - 1e-6D)"
+    near = f"a.class != b.class and a.place <= a.size - {needed} and b.place <= b.size - {needed}"
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & F.expr(near))
+    return pairs.select(*_ordered("a.node", "b.node")).distinct()
 
 
 def _verified(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
@@ -234,13 +289,10 @@ def near_duplicate_classes(
     pairs = materialize(candidate_pairs(members), "candidate-pairs")
     links = materialize(_verified(pairs, signed, similarity), "verified-links")
     classes = connected_classes(links)
-    for turn in count():
-        pairs = materialize(pairs_across_classes(members, links, classes, turn), "candidate-pairs")
-        new = materialize(_verified(pairs, signed, similarity), "verified-links")
-        if new.isEmpty():
-            break
-        links = links.union(new)
-        classes = connected_classes(links)
+    pairs = materialize(pairs_across_classes(members, classes, signed, similarity), "candidate-pairs")
+    new = materialize(_verified(pairs, signed, similarity), "verified-links")
+    if not new.isEmpty():
+        classes = connected_classes(new.union(classes.select("class", "node")))
     rows = signed.select("id", "node", (F.size("bands") == 0).alias("alone"))
     rows = rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = rows.where(~F.col("alone")).groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("n"))

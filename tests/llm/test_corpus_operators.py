@@ -216,6 +216,19 @@ def test_copies_that_resemble_only_their_common_source_stay_together(spark):
     assert {r["class_id"] for r in nd.near_duplicate_classes(table(spark, texts)).collect()} == {0}
 
 
+def test_pairs_among_texts_on_one_template(spark):
+    rng = random.Random(18)
+    template, texts = words(rng, 1000), []
+    for _ in range(150):
+        own = words(rng, 130).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:25], *words(rng, 105).split()])]
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = [len(shingles[0] & s) / len(shingles[0] | s) for s in shingles]
+    assert alike[1] > 0.8 > max(alike[2:]) > 0.78
+    classes = {r["doc_id"]: r["class_id"] for r in nd.near_duplicate_classes(table(spark, texts)).collect()}
+    assert classes == {i: i - i % 2 for i in range(300)}
+
+
 def test_repeated_lines_do_not_hide_near_duplicates(spark):
     rng = random.Random(17)
     texts = []
