@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.text import texts_of
+from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.session import ship_to_workers
 
 ASSIGN = re.compile(
@@ -41,10 +42,14 @@ HARD_TO_GUESS = 8.0
 # Most frequent words of the corpus that a guesser tries, by rank.
 DICTIONARY_WORDS = 20_000
 
+# Distinct texts that must hold a word before a guesser knows it.
+WORD_TEXTS = 5
+
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 LEET = str.maketrans("013457@$!", "oieastasi")
 _DATE = re.compile(r"(?:\d{1,2}[-/.]?\d{1,2}[-/.]?(?:19|20)?\d\d|(?:19|20)\d\d[-/.]?\d{1,2}[-/.]?\d{1,2}|(?:19|20)\d\d)")
 _LONGEST_WORD = 24
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 @lru_cache(maxsize=1)
@@ -114,26 +119,50 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
 
+def _without_values(text: str) -> str:
+    """The text without the values that follow in credential contexts."""
+    if ":" in text or "=" in text:
+        text = ASSIGN.sub(lambda m: m[0][: m.start(2) - m.start()] + " ", text)
+    if ":" in text or "=" in text or "->" in text or " is " in text:
+        text = CONTEXT.sub(lambda m: m[0][: m.start(1) - m.start()] + " ", text)
+    return text
+
+
 def frequent_words(docs: DataFrame, words: int = DICTIONARY_WORDS, text_column: str = "text") -> list[str]:
-    """The ``words`` most frequent words of all texts, most frequent first."""
+    """The ``words`` words that most distinct texts hold, most frequent first.
+
+    Values in credential contexts do not count, and copies of a text count as one, so that
+    a secret does not become a word by being copied.
+    """
     ship_to_workers(docs.sparkSession)
 
-    def table(counts: Counter[str]) -> pd.DataFrame:
-        return pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+    def table(counts: dict[str, float]) -> pd.DataFrame:
+        return pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype=float)})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
+        once: Counter[str] = Counter()
+        shared: defaultdict[str, float] = defaultdict(float)
         for batch in batches:
-            for text in texts_of(batch["text"]):
-                counts.update(text.split())
-            if len(counts) > 500_000:
-                yield table(counts)
-                counts.clear()
-        yield table(counts)
-
-    counted = docs.select(F.col(text_column).alias("text")).mapInPandas(count, "word string, n long")
-    word = F.lower(F.regexp_extract("word", r"\p{L}+", 0)).alias("word")
-    totals = counted.select(word, "n").where("length(word) between 2 and 24").groupBy("word").agg(F.sum("n").alias("n"))
+            for text, copies in zip(texts_of(batch["text"]), batch["copies"]):
+                found = set(_WORD.findall(_without_values(text).lower()))
+                if copies == 1:
+                    once.update(found)
+                else:
+                    for word in found:
+                        shared[word] += 1.0 / copies
+            if len(once) + len(shared) > 500_000:
+                yield table(once)
+                yield table(shared)
+                once.clear()
+                shared.clear()
+        yield table(once)
+        yield table(shared)
+
+    named = docs.select(F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
+    copied = named.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    texts = named.join(broadcast_if_small(copied), "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counted = texts.mapInPandas(count, "word string, n double").where("length(word) between 2 and 24")
+    totals = counted.groupBy("word").agg(F.round(F.sum("n")).alias("n")).where(F.col("n") >= WORD_TEXTS)
     return [r["word"] for r in totals.orderBy(F.desc("n"), "word").limit(words).collect()]
 
 

@@ -177,6 +177,17 @@ def test_secret_spans(spark):
     assert masked[0] == "[secret] and" and masked[3] == texts[3] and masked[6] is None
 
 
+def test_copied_secrets_do_not_become_words(spark):
+    # Made-up values.
+    plain = [f"the garden number {i} is open" for i in range(10)]
+    secret = [f"note {i}: the passphrase is Zqvxkjwpt77" for i in range(50)] + ["bring Wkzjqxvbn88 to the gate"] * 50
+    docs = table(spark, plain + secret)
+    found = ss.frequent_words(docs)
+    assert {"the", "garden", "passphrase"} <= set(found) and not {"zqvxkjwpt", "wkzjqxvbn"} & set(found)
+    masked = ss.mask_secrets(docs).where("doc_id between 10 and 59").collect()
+    assert all(r["text"].endswith("the passphrase is [secret]") for r in masked)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     rng = random.Random(6)
     texts = list(odd_texts)
