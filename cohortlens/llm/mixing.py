@@ -6,7 +6,8 @@ kept with the calibrated probability of its cell, decided by a hash of its id,
 so that a repeated run keeps the same documents.
 
 Only cells reach the Spark driver.  Categories with less than a thousandth of
-the tokens are pooled, which bounds each dimension by a thousand categories.
+the tokens are pooled unless a target names them, which bounds each dimension by
+a thousand categories and the named ones.
 """
 
 from __future__ import annotations
@@ -23,12 +24,8 @@ DIMENSIONS = ("source", "lang", "topic")
 # dominant ones.
 TEMPER = 0.85
 
-# Share of tokens below which the categories of a dimension are pooled.
+# Share of tokens below which the categories that no target names are pooled.
 POOLED_SHARE = 0.001
-
-# Cells that hold this share of the tokens are sampled in proportion to their weights; the
-# cells with the largest weights would have to repeat documents and are kept whole.
-PROPORTIONAL_SHARE = 0.9
 POOLED = "(other)"
 
 ROUNDS = 200
@@ -99,7 +96,8 @@ def _with_mixing(docs: DataFrame, targets: dict[str, dict[str, float]] | None) -
     total = counted.agg(F.sum("tokens")).first()[0] or 0
     kept: dict[str, list[str]] = {}
     for c in DIMENSIONS:
-        sums = counted.groupBy(c).agg(F.sum("tokens").alias("n")).where(F.col("n") >= POOLED_SHARE * total)
+        named = F.col(c).isin(list((targets or {}).get(c) or {}))
+        sums = counted.groupBy(c).agg(F.sum("tokens").alias("n")).where((F.col("n") >= POOLED_SHARE * total) | named)
         kept[c] = sorted(r[c] for r in sums.collect())
     pooled = lambda column, c: F.when(column.isin(kept[c]), column).otherwise(POOLED).alias(c)
     cells = counted.groupBy(*[pooled(F.col(c), c) for c in DIMENSIONS]).agg(F.sum("tokens").alias("n"))
@@ -114,10 +112,7 @@ def _with_mixing(docs: DataFrame, targets: dict[str, dict[str, float]] | None) -
                 sums[key[axis]] = sums.get(key[axis], 0.0) + n
             shares.append((targets or {}).get(c) or tempered_targets(sums))
         weights = rake(keys, held, shares)
-        order = np.argsort(weights)
-        below = np.searchsorted(np.cumsum(held[order]), PROPORTIONAL_SHARE * held.sum())
-        whole = weights[order[min(below, len(order) - 1)]]
-        table = [(key, float(w), float(min(1.0, w / whole))) for key, w in zip(keys, weights)]
+        table = [(key, float(w), float(w / weights.max())) for key, w in zip(keys, weights)]
     names = ", ".join(f"{c}: string" for c in DIMENSIONS)
     calibrated = docs.sparkSession.createDataFrame(table, f"_cell struct<{names}>, _weight double, _probability double")
     cell = F.struct(*[pooled(column, c) for column, c in zip(_categories(docs), DIMENSIONS)])
@@ -138,8 +133,8 @@ def mixing_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] |
     ``topic``): its cell, ``tokens``, ``weight``, ``probability`` and ``sampled``.
 
     ``targets`` gives shares by dimension and category; a dimension without them gets
-    tempered ones.  No document repeats: a cell that its weight would have repeated is
-    kept whole.  Null categories count as one of their own, a null text as an empty
+    tempered ones.  No document repeats: the cell of the largest weight is kept whole and
+    all others are sampled in proportion to it, so that every share is met.  Null categories count as one of their own, a null text as an empty
     one; repeated rows are kept or left together.  An empty input gives an empty result.
     """
     return _with_mixing(docs, targets).select("doc_id", "_mixing.*")

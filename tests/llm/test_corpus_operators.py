@@ -148,6 +148,16 @@ def test_mixture_keeps_rows_whole(spark, odd_texts):
     assert mx.sample_mixture(table(spark, [])).count() == 0
 
 
+def test_mixture_meets_targets_of_small_sources(spark):
+    sizes = {"large": 910, "small": 89, "tiny": 1}
+    rows = [(s, "word " * (9 if s == "tiny" else 19) + "end") for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, t, s, "en", "a") for i, (s, t) in enumerate(rows)], "doc_id long, text string, source string, lang string, topic string")
+    wanted = {"large": 0.4995, "small": 0.5, "tiny": 0.0005}
+    expected = F.sum(F.col("tokens") * F.col("probability")).alias("n")
+    got = {r["source"]: r["n"] for r in mx.mixing_probabilities(docs, {"source": wanted}).groupBy("source").agg(expected).collect()}
+    assert {s: n / sum(got.values()) for s, n in got.items()} == pytest.approx(wanted)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     letters = {"north": "abcdefgh", "south": "defghijk"}
