@@ -43,6 +43,7 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_ARTICLES = frozenset(("main", "article"))
 # Elements that end an open one of the same kind.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
@@ -59,6 +60,7 @@ ROLES = {
     "comment": "comment comments reply replies respond disqus discussion",
 }
 _ROLE_OF = {name: role for role, names in ROLES.items() for name in names.split()}
+_FOR_CONTENT = frozenset(("content",))
 
 # Prior weights for content: what a name says counts until labelled pages say otherwise.
 PRIOR = {"content": 4.0, "links": -4.0, "hidden": -12.0} | {role: -10.0 for role in ROLES if role != "content"}
@@ -66,6 +68,17 @@ PRIOR = {"content": 4.0, "links": -4.0, "hidden": -12.0} | {role: -10.0 for role
 Block = tuple[str, tuple[str, ...]]
 
 
+class Element:
+    """An element of a page: its tag, its roles, those of its tag name alone, and the
+    elements around it."""
+
+    __slots__ = ("tag", "roles", "own", "around")
+
+    def __init__(self, tag: str, attributes: str, around: tuple[Element, ...]):
+        self.tag, self.roles, self.around = tag, _roles(tag, attributes), around
+        self.own = frozenset({_ROLE_OF[tag]} if tag in _ROLE_OF else ())
+
+
 def _roles(tag: str, attributes: str) -> frozenset[str]:
     """The roles that a tag and its attributes name."""
     roles = {_ROLE_OF[tag]} if tag in _ROLE_OF else set()
@@ -82,12 +95,12 @@ def _roles(tag: str, attributes: str) -> frozenset[str]:
 
 def leaf_blocks(page: str) -> list[Block]:
     """The text of each leaf block of a page in order, and its features."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = []
+    found: list[tuple[str, tuple[Element, ...], int]] = []
+    stack: list[Element] = []
     parts: list[str] = []
     linked = 0
     at = 0
-    above: tuple[tuple[str, frozenset[str]], ...] = ()
+    above: tuple[Element, ...] = ()
 
     def close() -> None:
         nonlocal linked
@@ -95,7 +108,7 @@ def leaf_blocks(page: str) -> list[Block]:
             text = "".join(parts)
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             if text:
-                blocks.append((text, _features(text, above, linked)))
+                found.append((text, above, linked))
             parts.clear()
         linked = 0
 
@@ -107,7 +120,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 above = tuple(stack)
             if parts or not piece.isspace():
                 parts.append(piece)
-                if stack and any(tag == "a" for tag, _ in stack[-3:]):
+                if stack and any(e.tag == "a" for e in stack[-3:]):
                     linked += len(piece)
         elif start < at:
             continue
@@ -121,7 +134,7 @@ def leaf_blocks(page: str) -> list[Block]:
             parts.append(" ")
         if m[1]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
                     del stack[i:]
                     break
         elif tag in UNREAD:
@@ -130,27 +143,55 @@ def leaf_blocks(page: str) -> list[Block]:
         elif tag not in EMPTY and not m[3].endswith("/"):
             if tag in CLOSES_ITSELF:
                 for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == tag:
+                    if stack[i].tag == tag:
                         del stack[i:]
                         break
-                    if stack[i][0] not in INLINE:
+                    if stack[i].tag not in INLINE:
                         break
-            stack.append((tag, _roles(tag, m[3])))
+            stack.append(Element(tag, m[3], tuple(stack) if tag in _ARTICLES else ()))
     if at < len(page):
         if not parts:
             above = tuple(stack)
         parts.append(page[at:])
     close()
-    return blocks
-
-
-def _features(text: str, above: tuple[tuple[str, frozenset[str]], ...], linked: int) -> tuple[str, ...]:
+    _clear_wrappers(found)
+    return [(text, _features(text, above, linked)) for text, above, linked in found]
+
+
+def _clear_wrappers(blocks: list[tuple[str, tuple[Element, ...], int]]) -> None:
+    """Take from the page's wrappers what their classes and ids say against content.
+
+    Wrappers are html, body, the main element, the article and all elements around them.
+    Their classes tell of the page's layout or topic ("has-sidebar", "category-legal").
+    The article is the longest one, within the main element if there is one, unless more
+    text stands outside of all articles and other parts, as beside a list of teasers.
+    """
+    wrappers = {e for _, above, _ in blocks for e in above[:2] if e.tag in ("html", "body")}
+    scope = blocks
+    for tag in ("main", "article"):
+        lengths: dict[Element, int] = {}
+        plain = 0
+        for text, above, _ in scope:
+            inside = next((e for e in above if e.tag == tag), None)
+            if inside:
+                lengths[inside] = lengths.get(inside, 0) + len(text)
+            elif all(e in wrappers or e.roles <= _FOR_CONTENT for e in above):
+                plain += len(text)
+        longest = max(lengths, key=lengths.__getitem__, default=None)
+        if longest and (tag == "main" or lengths[longest] >= plain):
+            wrappers.update(longest.around, [longest])
+            scope = [b for b in scope if longest in b[1]]
+    for e in wrappers:
+        e.roles = e.roles & _FOR_CONTENT | e.roles & {"hidden"} | e.own
+
+
+def _features(text: str, above: tuple[Element, ...], linked: int) -> tuple[str, ...]:
     found: set[str] = set()
-    for _, roles in above:
-        found |= roles
-        if roles and "content" not in roles:
+    for e in above:
+        found |= e.roles
+        if e.roles and "content" not in e.roles:
             found.discard("content")
-    found.update("<" + tag for tag, _ in above if tag not in ("html", "body"))
+    found.update("<" + e.tag for e in above if e.tag not in ("html", "body"))
     words = text.count(" ") + 1
     found.add("words" + str(min(6, int(math.log2(words)))))
     found.add("ends." if text[-1] in ".!?:;\"”»…" else "ends-")

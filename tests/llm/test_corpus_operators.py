@@ -299,6 +299,17 @@ def test_main_text_of_pages(spark):
     assert texts == ["A & B\nFirst part of it.\nSecond.", "", "", ""]
 
 
+def test_classes_of_wrappers_do_not_speak_against_the_article(spark):
+    article = PAGE.replace("<nav>", "<body class='single-post has-sidebar'><div id=page class='no-sidebar'><nav>")
+    article = article.replace("<article>", "<article class='post category-legal'>")
+    teasers = "<main><p>" + "A long text of its own. " * 9 + "</p><div class=related><article>Read this too.</article></div></main>"
+    pages = spark.createDataFrame([(0, article), (1, f"<main class=sidebar-left>{article}</main>"), (2, teasers)], "page_id long, html string")
+    for model in (pt.learn_from_pages(pages), pt.train_page_model([])):
+        texts = [r["text"] for r in pt.extract_main_text(pages, model).orderBy("page_id").collect()]
+        assert texts[0] == texts[1] == "A & B\nFirst part of it.\nSecond."
+        assert texts[2] == ("A long text of its own. " * 9).strip()
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(8)
     texts, labels = [], []
