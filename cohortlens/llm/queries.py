@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.language_id import identify_language, language_samples
+from cohortlens.llm.line_dedup import drop_repeated_lines
 from cohortlens.llm.mixing import mixing_probabilities
 from cohortlens.llm.near_duplicates import near_duplicate_classes
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.page_text import extract_main_text, learn_from_pages
 from cohortlens.llm.secret_scan import frequent_words, secret_spans
 from cohortlens.llm.token_counts import count_masked_tokens
+from cohortlens.llm.tokenizer_alignment import align_tokenizers
 from cohortlens.llm.toxicity import score_toxicity, train_toxicity
+from cohortlens.llm.vector_codes import compress_vectors
 from cohortlens.llm.vector_search import nearest_vectors
+from cohortlens.operators.sizing import broadcast_if_small
+from cohortlens.sources.store import materialize
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -92,3 +97,26 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     pages = read(spark, location, "pages")
     found = extract_main_text(pages.select("page_id", "url", "html"), learn_from_pages(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's lines before and after those that five documents share are dropped."""
+    kept = drop_repeated_lines(read(spark, location, "documents"))
+    kept_sha256 = F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", kept_sha256, "widest_line")
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokenizers(read(spark, location, "documents"), digests=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def compressed_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector as four bytes, with its error and that of all vectors of its label."""
+    coded, books = compress_vectors(read(spark, location, "embeddings"))
+    coded = materialize(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(n) for book in books for n in book.ravel().tolist())
+    joined = coded.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("of")))
+    digest = F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256")
+    return joined.select("vec_id", "code", "error", "label_error", digest)
