@@ -39,8 +39,9 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
 
-_SLICE_CHARS = 2_000_000
-_MAX_CACHED = 500_000
+# Characters signed at once and words remembered, which bound the memory of a worker.
+_SLICE_CHARS = 400_000
+_MAX_CACHED = 100_000
 _SLOTS = 1 << 22
 _EDGES = "\"'`´.,;:!?()[]{}<>«»„“”‘’*#$%&|-_/\\"
 
@@ -99,7 +100,8 @@ def prob_min_hash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, tex
 
 def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``node`` (a hash of its words in order), ``bands``
-    (one hash per band; none for a text without words) and ``shingles`` (sorted hashes)."""
+    (one hash per band; none for a text without words), ``shingles`` (sorted hashes) and
+    ``content`` (a hash of the text as it is)."""
     ship_to_workers(docs.sparkSession)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,6 +122,7 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                     "node": [xxhash.xxh3_64_intdigest(w.tobytes()) - (1 << 63) for w in words],
                     "bands": [list(b) if len(w) else [] for b, w in zip(bands, words)],
                     "shingles": [np.unique(short[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])],
+                    "content": batch["content"].iloc[part],
                 })
 
     schema = T.StructType([
@@ -127,8 +130,10 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         T.StructField("node", T.LongType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
         T.StructField("shingles", T.BinaryType()),
+        T.StructField("content", T.LongType()),
     ])
-    named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    content = F.xxhash64(text_column).alias("content")
+    named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), content)
     return named.mapInPandas(sign, schema)
 
 
@@ -274,6 +279,21 @@ def connected_classes(links: DataFrame) -> DataFrame:
         state = now
 
 
+def classified_rows(docs: DataFrame, similarity: float, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``content``, ``alone`` (no words) and ``class`` of every row of ``docs``."""
+    signed = materialize(signatures(docs, id_column, text_column), "signatures")
+    members = materialize(shared_buckets(signed), "shared-buckets")
+    pairs = materialize(candidate_pairs(members), "candidate-pairs")
+    links = materialize(_verified(pairs, signed, similarity), "verified-links")
+    classes = connected_classes(links)
+    pairs = materialize(pairs_across_classes(members, classes, signed, similarity), "candidate-pairs")
+    new = materialize(_verified(pairs, signed, similarity), "verified-links")
+    if not new.isEmpty():
+        classes = connected_classes(new.union(classes.select("class", "node")))
+    rows = signed.select("id", "content", "node", (F.size("bands") == 0).alias("alone"))
+    return rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -284,17 +304,7 @@ def near_duplicate_classes(
     A null text or one without words is in a class of its own.  Repeated rows share a
     class; an empty input gives an empty result.
     """
-    signed = materialize(signatures(docs, id_column, text_column), "signatures")
-    members = materialize(shared_buckets(signed), "shared-buckets")
-    pairs = materialize(candidate_pairs(members), "candidate-pairs")
-    links = materialize(_verified(pairs, signed, similarity), "verified-links")
-    classes = connected_classes(links)
-    pairs = materialize(pairs_across_classes(members, classes, signed, similarity), "candidate-pairs")
-    new = materialize(_verified(pairs, signed, similarity), "verified-links")
-    if not new.isEmpty():
-        classes = connected_classes(new.union(classes.select("class", "node")))
-    rows = signed.select("id", "node", (F.size("bands") == 0).alias("alone"))
-    rows = rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    rows = classified_rows(docs, similarity, id_column, text_column)
     first = rows.where(~F.col("alone")).groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     rows = rows.join(first.where("n > 1").drop("n"), "class", "left")
     class_id = F.when(F.col("alone"), F.col("id")).otherwise(F.coalesce("first", "id"))
@@ -302,16 +312,20 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest ``doc_id``.
+    """``docs`` with one row of each class, that of the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` are reduced to one; rows without an id stay.
+    Rows are told apart by id and text, so that a repeated id doesn't take other texts
+    along.  Rows without an id stay, and so does a text without words, once per id.
     """
-    classes = materialize(near_duplicate_classes(docs, similarity), "near-duplicate-classes")
-    dropped = classes.where("doc_id != class_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
-    repeated = classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rows = classified_rows(docs, similarity, "doc_id", "text").where("id is not null")
+    rows = materialize(rows.select("class", "alone", F.struct("id", "content").alias("row")), "near-duplicate-classes")
+    kept = rows.where("not alone").groupBy("class").agg(F.min("row").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    dropped = rows.where("not alone").join(kept, "class").where("row != kept").select("row.*").distinct()
+    same = (docs["doc_id"] == F.col("id")) & (F.xxhash64(docs["text"]) == F.col("content"))
+    left = docs.join(broadcast_if_small(dropped), same, "left_anti")
+    repeated = rows.groupBy("row").count().where("count > 1").select("row.*")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
+        return left
     repeated = broadcast_if_small(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same, "left_anti").unionByName(once)

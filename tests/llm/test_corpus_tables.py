@@ -16,6 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortlens.llm import line_dedup as ld
+from cohortlens.llm import near_duplicates as nd
 from cohortlens.llm import queries
 from cohortlens.llm import tokenizer_alignment as ta
 from cohortlens.llm import vector_codes as vc
@@ -183,3 +184,12 @@ def test_errors_add_up_per_label(spark, tmp_path):
     for i, _, label in rows:
         totals[label] += got[i]["error"]
     assert len(got) == 600 and all(got[i]["label_error"] == totals[label] for i, _, label in rows)
+
+
+def test_a_repeated_id_does_not_take_other_texts_along(spark):
+    first, second = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
+    rows = [(3, first), (5, first), (5, second), (6, second), (6, second), (7, None), (7, None), (None, first), (8, "!"), (9, second + " x" * 9), (9, second + " x" * 9)]
+    docs = spark.createDataFrame([(i, t, "c") for i, t in rows], "doc_id long, text string, content string")
+    got = sorted(((r["doc_id"], r["text"]) for r in nd.drop_near_duplicates(docs).collect()), key=str)
+    want = [(3, first), (5, second), (7, None), (None, first), (8, "!"), (9, second + " x" * 9)]
+    assert got == sorted(want, key=str)
