@@ -321,11 +321,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     rows = materialize(rows.select("class", "alone", F.struct("id", "content").alias("row")), "near-duplicate-classes")
     kept = rows.where("not alone").groupBy("class").agg(F.min("row").alias("kept"), F.count("*").alias("n")).where("n > 1")
     dropped = rows.where("not alone").join(kept, "class").where("row != kept").select("row.*").distinct()
-    same = (docs["doc_id"] == F.col("id")) & (F.xxhash64(docs["text"]) == F.col("content"))
-    left = docs.join(broadcast_if_small(dropped), same, "left_anti")
     repeated = rows.groupBy("row").count().where("count > 1").select("row.*")
+
+    def same(keys: DataFrame) -> Column:
+        return (docs["doc_id"] == keys["id"]) & (F.xxhash64(docs["text"]) == keys["content"])
+
+    left = docs.join(broadcast_if_small(dropped), same(dropped), "left_anti")
     if repeated.isEmpty():
         return left
     repeated = broadcast_if_small(repeated)
-    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, same, "left_anti").unionByName(once)
+    once = left.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same(repeated), "left_anti").unionByName(once)
