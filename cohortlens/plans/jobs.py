@@ -22,7 +22,10 @@ from cohortlens.operators import cohort as co
 from cohortlens.operators import cox as cx
 from cohortlens.operators import describe as ds
 from cohortlens.operators import pathways as pw
+from cohortlens.operators import regimens as rg
 from cohortlens.operators import survival as sv
+from cohortlens.operators.propensity import balance_rows, propensity_weights
+from cohortlens.operators.quality import RECORD_TABLES, record_quality
 from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.operators.temporal import KEY, anchors, collapse_eras, latest_as_of, occurrence_rule
 from cohortlens.operators.vocabulary import (
@@ -538,6 +541,15 @@ def cox_fit_stats_from(f: Frames) -> DataFrame:
     return report(f.spark.createDataFrame(rows, schema))
 
 
+def proportional_hazards_test_from(f: Frames) -> DataFrame:
+    """Whether each covariate's effect in the main model stays constant over time."""
+    main = _main_fits(f)["main"]
+    chi2 = [None] * len(main.covariates) if main.hazards_chi2 is None else main.hazards_chi2.tolist()
+    tails = [chi2_sf(x, 1) for x in chi2]
+    rows = [(c, x, p, None if p is None else p < 0.05) for c, x, p in zip(main.covariates, chi2, tails)]
+    return report(f.spark.createDataFrame(rows, "covariate string, chi2 double, p double, violated boolean"))
+
+
 def forest_table_from(f: Frames) -> DataFrame:
     coef = cox_main_from(f)
     rank = F.row_number().over(W.orderBy(F.asc("hr"), F.asc("covariate")))
@@ -654,6 +666,12 @@ def _interaction_models(tests) -> list[cx.CoxModel]:
     return models
 
 
+def _study_models(f: Frames) -> list[cx.CoxModel]:
+    """Every Cox model of the study."""
+    models = _main_models() + _subgroup_models(f.features)[0] + _contrast_models(f.features)
+    return models + _interaction_models(study.INTERACTION_TESTS + study.DURATION_INTERACTION_TESTS)
+
+
 def _interaction_screen(f: Frames, tests) -> DataFrame:
     res = _fits(f, _interaction_models(tests))
     rows = []
@@ -685,6 +703,38 @@ def duration_interaction_screen_from(f: Frames) -> DataFrame:
     return _interaction_screen(f, study.DURATION_INTERACTION_TESTS)
 
 
+def model_fit_report_from(f: Frames) -> DataFrame:
+    """Every survival model the study attempts: its patients, the rows used and how the fit went."""
+    patients = f.features.count()
+    screen = ds.screen_strata(f.features, study.SUBGROUP_SPLITS, study.SUBGROUP_MIN_N)
+    strata = {r["stratum"]: r["n"] for r in screen.select("stratum", "n").distinct().collect()}
+    sides = {
+        (r["variable"], r["level"]): r["count"]
+        for r in ds.unpivot_levels(f.features, [c[1] for c in study.CONTRASTS]).groupBy("variable", "level").count().collect()
+    }
+    # (family, model, name of its fit, patients, fewest patients)
+    attempts = [("main", name, name, patients, 0) for name in MAIN_NAMES]
+    attempts += [("group", stratum, stratum, n, study.SUBGROUP_MIN_N) for stratum, n in strata.items()]
+    attempts += [
+        ("contrast", f"{name}={side}", f"{name}|{side}", sides.get((flag, str(side)), 0), study.CONTRAST_MIN_N)
+        for name, flag, _ in study.CONTRASTS
+        for side in (0, 1)
+    ]
+    tests = study.INTERACTION_TESTS + study.DURATION_INTERACTION_TESTS
+    attempts += [("interaction", label, f"{label}|full", patients, 0) for label, *_ in tests]
+    fits = _fits(f, _study_models(f))
+    rows = []
+    for family, model, name, n, fewest in attempts:
+        fit = fits.get(name)
+        if n < fewest or (family == "group" and fit is not None and fit.n < fewest):
+            rows.append((family, model, n, None, "too small", None))
+        elif fit is None or not fit.covariates:
+            rows.append((family, model, n, None, "no covariates", None))
+        else:
+            rows.append((family, model, n, fit.n, "fitted" if fit.status == "ok" else cx.NO_MAXIMUM, fit.iterations))
+    return f.spark.createDataFrame(rows, "family string, model string, n bigint, n_used bigint, status string, iterations int")
+
+
 # ---------------------------------------------------------------- pathways
 
 DATE, DRUG = "second_line_start_date", "second_line_drug_name"
@@ -827,6 +877,14 @@ def forest_table_job(spark: SparkSession, location: str) -> DataFrame:
     return forest_table_from(export_frames(spark, location))
 
 
+def proportional_hazards_test_job(spark: SparkSession, location: str) -> DataFrame:
+    return proportional_hazards_test_from(export_frames(spark, location))
+
+
+def model_fit_report_job(spark: SparkSession, location: str) -> DataFrame:
+    return model_fit_report_from(export_frames(spark, location))
+
+
 def cox_by_group_job(spark: SparkSession, location: str) -> DataFrame:
     return cox_by_group_from(export_frames(spark, location))
 
@@ -950,6 +1008,53 @@ def cohort_refresh_changes_job(spark: SparkSession, location: str) -> DataFrame:
     return starters.cohort_changes(members(early), members(tables))
 
 
+# ---------------------------------------------------------------- treatment over time
+
+
+def regimen_timeline_job(spark: SparkSession, location: str) -> DataFrame:
+    """Each cohort member's follow-up as runs of days with the same diabetes drugs in use."""
+    tables, inputs = _inputs(spark, location, persist=True)
+    cohort = co.build_cohort(tables, study.STUDY, inputs, persist=True)
+    people = cohort.groupBy(KEY).agg(F.min("cohort_start_date").alias("start_date"), F.max("cohort_end_date").alias("end_date"))
+    roots = study.METFORMIN.roots + study.SECOND_LINE.roots
+    ingredients = broadcast_if_small(rollup_to_ancestor(tables["concept_ancestor"], tables["concept"], roots))
+    drugs = inputs.drugs.join(ingredients, inputs.drugs.drug_concept_id == ingredients.concept_id)
+    use = drugs.select(
+        KEY, F.lower("ingredient_name").alias("item"),
+        F.col("drug_exposure_start_date").alias("start"), F.col("drug_exposure_end_date").alias("end"),
+    ).where("start <= end")
+    return materialize(rg.regimen_timeline(materialize(people, "follow-up"), use), "regimen_timeline")
+
+
+def treatment_state_rates_job(spark: SparkSession, location: str) -> DataFrame:
+    """How fast cohort members move between no drug, metformin, combinations and second-line drugs."""
+    return report(rg.treatment_state_rates(regimen_timeline_job(spark, location), study.METFORMIN.name))
+
+
+def record_quality_report_job(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of the record tables that break basic rules; those rows' ids are written as a table."""
+    tables = _tables(spark, location, ("person", "observation_period", "concept"))
+    tables |= {t.name: spark.read.parquet(table_path(location, t.name)) for t in RECORD_TABLES}
+    return report(record_quality(tables)[0])
+
+
+def propensity_balance_job(spark: SparkSession, location: str) -> DataFrame:
+    """How alike fast and slow escalators are before and after propensity weighting.
+
+    Fast means escalation within the median time.  Everyone's propensity and weight are written as a table.
+    """
+    covariates = list(study.MAIN_COVARIATES)
+    rows = materialize(records_frames(spark, location).features.select(KEY, TIME, *covariates).dropna(subset=covariates), "escalators")
+    median = rows.agg(F.percentile(TIME, 0.5)).first()[0]
+    schema = "covariate string, mean_fast double, mean_slow double, smd double, smd_weighted double"
+    if median is None:
+        return spark.createDataFrame([], schema)
+    fast = rows.withColumn("fast", (F.col(TIME) <= median).cast("int"))
+    weighted, used = propensity_weights(fast, "fast", covariates)
+    weighted = materialize(weighted, "propensity_weights")
+    return report(spark.createDataFrame(balance_rows(weighted, "fast", used), schema))
+
+
 # ---------------------------------------------------------------- the whole study
 
 STUDY_RESULTS = {
@@ -975,11 +1080,13 @@ STUDY_RESULTS = {
     "cox_main": cox_main_from,
     "cox_ridge_main": cox_ridge_main_from,
     "cox_fit_stats": cox_fit_stats_from,
+    "proportional_hazards_test": proportional_hazards_test_from,
     "forest_table": forest_table_from,
     "cox_by_group": cox_by_group_from,
     "subgroup_contrast": subgroup_contrast_from,
     "interaction_screen": interaction_screen_from,
     "duration_interaction_screen": duration_interaction_screen_from,
+    "model_fit_report": model_fit_report_from,
     "drug_sequences": drug_sequences_from,
     "sequence_diversity": sequence_diversity_from,
     "distinct_drug_distribution": distinct_drug_distribution_from,
@@ -1001,9 +1108,7 @@ def run_study(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     of the study are fitted in one batch.
     """
     frames = records_frames(spark, location, persist=True)
-    models = _main_models() + _subgroup_models(frames.features)[0] + _contrast_models(frames.features)
-    models += _interaction_models(study.INTERACTION_TESTS + study.DURATION_INTERACTION_TESTS)
-    _fits(frames, models)
+    _fits(frames, _study_models(frames))
     results = {"cohort": frames.extract, "exposure_frame": frames.exposures, "patient_frame": frames.patients}
     for name, build in STUDY_RESULTS.items():
         results[name] = build(frames)
