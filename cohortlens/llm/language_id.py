@@ -12,6 +12,7 @@ new phrase.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -78,18 +79,18 @@ class LanguageModel:
     def __init__(self, texts: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in texts]
         letters = Counter(c for _, text in texts for c in text.lower() if c.isalpha())
-        self.symbol = np.full(0x10000, _GAP, np.uint8)
-        letter = np.fromiter((not 0xD800 <= i < 0xE000 and chr(i).isalpha() for i in range(0x10000)), bool, 0x10000)
+        self.symbol = np.full(sys.maxunicode + 1, _GAP, np.uint8)
+        letter = np.fromiter(map(str.isalpha, map(chr, range(len(self.symbol)))), bool, len(self.symbol))
         self.symbol[letter] = _OTHER
         for number, (char, _) in enumerate(letters.most_common(ALPHABET), _END + 1):
             for form in (char, char.upper()):
-                if len(form) == 1 and ord(form) < 0x10000:
+                if len(form) == 1:
                     self.symbol[ord(form)] = number
         self.width = ALPHABET + _END + 1
         tables, self.roots, self.scale = [], [], []
         start = 0
         for _, text in texts:
-            codes = self.symbol[np.minimum(code_points([text])[0], 0xFFFF)]
+            codes = self.symbol[code_points([text])[0]]
             edges = suffix_automaton(codes.tolist())
             table = np.empty((len(edges), self.width), np.int32)
             first = np.array([edges[0].get(c, 0) for c in range(self.width)], np.int32)
@@ -106,7 +107,7 @@ class LanguageModel:
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases (languages x texts) that each text is cut into, and its letters."""
         codes, starts = code_points(texts)
-        symbols = self.symbol[np.minimum(codes, 0xFFFF)]
+        symbols = self.symbol[codes]
         lengths = np.diff(starts)
         pieces = -(-lengths // PIECE_CHARS)
         first = np.concatenate([[0], np.cumsum(pieces)])

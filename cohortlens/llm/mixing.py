@@ -69,6 +69,8 @@ def rake(cells: list[tuple[str, ...]], tokens: np.ndarray, targets: list[dict[st
         names = sorted({c[axis] for c in cells})
         number = {name: i for i, name in enumerate(names)}
         wanted = np.array([shares.get(name, 0.0) for name in names])
+        if not wanted.sum():
+            raise ValueError(f"no document is in any of the categories {sorted(shares)}")
         members.append((np.array([number[c[axis]] for c in cells], int), wanted / wanted.sum()))
     total = tokens.sum()
     for _ in range(ROUNDS):

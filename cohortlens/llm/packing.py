@@ -192,9 +192,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     without gaps.  An empty input gives an empty result.
     """
     parts, first = [], 0
-    rest = pieces
+    rest, before, groups = pieces, None, 1
     while True:
-        groups = max(1, -(-rest.count() // group_pieces))
+        left = rest.count()
+        # Groups that fit into one sequence each leave all of their pieces: join them.
+        groups = groups // 2 if left == before else -(-left // group_pieces)
+        groups, before = max(1, groups), left
         packed = _pack_groups(rest, capacity, groups, first)
         if groups == 1:
             parts.append(packed)

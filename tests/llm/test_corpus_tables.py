@@ -15,8 +15,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cohortlens.llm import language_id as li
 from cohortlens.llm import line_dedup as ld
+from cohortlens.llm import mixing as mx
 from cohortlens.llm import near_duplicates as nd
+from cohortlens.llm import packing as pk
 from cohortlens.llm import queries
 from cohortlens.llm import tokenizer_alignment as ta
 from cohortlens.llm import vector_codes as vc
@@ -193,3 +196,20 @@ def test_a_repeated_id_does_not_take_other_texts_along(spark):
     got = sorted(((r["doc_id"], r["text"]) for r in nd.drop_near_duplicates(docs).collect()), key=str)
     want = [(3, first), (5, second), (7, None), (None, first), (8, "!"), (9, second + " x" * 9)]
     assert got == sorted(want, key=str)
+
+
+def test_groups_that_fit_into_one_sequence_are_joined(spark):
+    pieces = spark.range(400).selectExpr("id as doc_id", "0 as piece", "0L as start", "2L as length")
+    rows = pk.pack_pieces(pieces, capacity=512, group_pieces=100).collect()
+    assert len(rows) == 400 and len({r["sequence_id"] for r in rows}) == 2
+
+
+def test_targets_must_name_a_present_category():
+    with pytest.raises(ValueError):
+        mx.rake([("web",)], np.ones(1), [{"books": 1.0}])
+
+
+def test_rare_letters_count_as_letters():
+    model = li.LanguageModel((("en", "the cat sat on the mat and the dog"), ("de", "der hund und die katze auf dem dach")))
+    languages, _ = model.predict(["\U00010428\U00010429\U0001042a", "\U0001f642 123", ""])
+    assert languages[0] != li.UNDETERMINED and languages[1:] == [li.UNDETERMINED] * 2
