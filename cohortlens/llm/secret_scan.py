@@ -42,6 +42,9 @@ HARD_TO_GUESS = 8.0
 # Most frequent words of the corpus that a guesser tries, by rank.
 DICTIONARY_WORDS = 20_000
 
+# Words that a task counts before it passes their counts on.
+COUNTED_AT_ONCE = 100_000
+
 # Distinct texts that must hold a word before a guesser knows it.
 WORD_TEXTS = 5
 
@@ -150,7 +153,7 @@ def frequent_words(docs: DataFrame, words: int = DICTIONARY_WORDS, text_column:
                 else:
                     for word in found:
                         shared[word] += 1.0 / copies
-            if len(once) + len(shared) > 500_000:
+            if len(once) + len(shared) > COUNTED_AT_ONCE:
                 yield table(once)
                 yield table(shared)
                 once.clear()
