@@ -328,6 +328,23 @@ RULE_STEPS = (
 )
 
 
+def rule_overlap(flags: DataFrame) -> DataFrame:
+    """For every pair of rules, each also with itself: ``removed`` people fail both, and
+    ``removed_only`` of them pass all others."""
+    names = ("has_t2dm", "adult", "no_pregnancy", "has_second_line", "allowed_demographics")
+    people = flags.groupBy(KEY).agg(*[F.min(F.coalesce(name, F.lit(False))).alias(name) for name in names])
+    rows = []
+    for i, a in enumerate(names):
+        for b in names[i:]:
+            both = ~F.col(a) & ~F.col(b)
+            alone = both
+            for other in set(names) - {a, b}:
+                alone = alone & F.col(other)
+            counts = (F.count_if(both).alias("removed"), F.count_if(alone).alias("removed_only"))
+            rows.append(F.struct(F.lit(a).alias("rule_a"), F.lit(b).alias("rule_b"), *counts))
+    return people.agg(F.array(*rows).alias("pairs")).select(F.inline("pairs"))
+
+
 def rule_attrition(person: DataFrame, index: DataFrame, flags: DataFrame) -> DataFrame:
     """Cumulative person counts through the cohort steps, in the order applied.
 

@@ -24,6 +24,7 @@ from cohortlens.operators import describe as ds
 from cohortlens.operators import pathways as pw
 from cohortlens.operators import regimens as rg
 from cohortlens.operators import survival as sv
+from cohortlens.operators.kidney import kidney_disease
 from cohortlens.operators.propensity import balance_rows, propensity_weights
 from cohortlens.operators.quality import RECORD_TABLES, record_quality
 from cohortlens.operators.sizing import broadcast_if_small
@@ -148,6 +149,11 @@ def cohort_rule_attrition_job(spark: SparkSession, location: str) -> DataFrame:
     return co.rule_attrition(tables["person"], index, flags)
 
 
+def cohort_rule_overlap_job(spark: SparkSession, location: str) -> DataFrame:
+    """How many index people each pair of inclusion rules removes, and how many only that pair does."""
+    return co.rule_overlap(_rule_flags(spark, location)[3])
+
+
 def cohort_attrition_with_labs_job(spark: SparkSession, location: str) -> DataFrame:
     """Step counts under the older rule version, whose pregnancy rule needs two anchors."""
     spec = study.STUDY_WITH_LABS
@@ -975,6 +981,22 @@ def starter_frame_job(spark: SparkSession, location: str) -> DataFrame:
     return _starters(spark, location)[0]
 
 
+def cox_all_starters_job(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard ratios for escalating at all, people who never escalate included as censored."""
+    rows = materialize(analysis.patient_features(_starters(spark, location)[0]), "starter_features")
+    covariates = study.MAIN_COVARIATES + ("contact_days",)
+    spread = rows.where("event = 1").agg(*[(F.min(c) < F.max(c)).alias(c) for c in covariates]).first()
+    used = tuple(c for c in covariates if spread[c])
+    schema = (
+        "covariate string, n bigint, events bigint, coef double, se double, hr double, ci_low double, "
+        "ci_high double, z double, p double, status string"
+    )
+    if not used:
+        return spark.createDataFrame([], schema)
+    fit = cx.fit_cox(rows, "time", "event", [cx.CoxModel("starters", used)])["starters"]
+    return report(spark.createDataFrame([(r[0], fit.n, fit.events, *r[1:], fit.status) for r in fit.table()], schema))
+
+
 def escalation_incidence_job(spark: SparkSession, location: str) -> DataFrame:
     """Probability of having escalated to each drug class by each day."""
     return report(starters.escalation_incidence(_starters(spark, location)[0]))
@@ -1031,6 +1053,21 @@ def treatment_state_rates_job(spark: SparkSession, location: str) -> DataFrame:
     return report(rg.treatment_state_rates(regimen_timeline_job(spark, location), study.METFORMIN.name))
 
 
+def median_time_interval_job(spark: SparkSession, location: str) -> DataFrame:
+    """The median time to escalation of every subgroup, with an interval from resampled patients."""
+    features = records_frames(spark, location).features
+    return sv.median_interval(features, TIME, study.CURVE_VARIABLES + ("first_drug_class",))
+
+
+def kidney_disease_by_lab_job(spark: SparkSession, location: str) -> DataFrame:
+    """Lasting low kidney function in the tests against recorded kidney disease."""
+    codes = expand_concept_sets(load_table(spark, location, "concept_ancestor"), (study.EGFR, study.CKD))
+    measurement, condition = (spark.read.parquet(table_path(location, t)) for t in ("measurement", "condition_occurrence"))
+    tests = match_events(measurement, "measurement_concept_id", codes.where(F.col("set_name") == study.EGFR.name))
+    diagnoses = match_events(condition, "condition_concept_id", codes.where(F.col("set_name") == study.CKD.name))
+    return kidney_disease(tests, diagnoses)
+
+
 def record_quality_report_job(spark: SparkSession, location: str) -> DataFrame:
     """Rows of the record tables that break basic rules; those rows' ids are written as a table."""
     tables = _tables(spark, location, ("person", "observation_period", "concept"))

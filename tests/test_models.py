@@ -12,9 +12,11 @@ from cohortlens.functions.distributions import chi2_sf
 from cohortlens.functions.ties import FEW_EVENTS, tied_sums
 from cohortlens.operators import pathways as pw
 from cohortlens.operators.cox import CoxModel, fit_cox
+from cohortlens.operators.survival import least_count, median_interval
 from cohortlens.operators.propensity import balance_rows, propensity_weights
 from cohortlens.plans import jobs
 from support import data_dir
+from test_statistics import _fit_numpy
 
 
 @pytest.mark.parametrize("events", [1, 2, FEW_EVENTS, FEW_EVENTS + 1, 500, 30_000])
@@ -124,3 +126,47 @@ def test_missing_drug_names_are_no_step_of_a_pathway(spark):
     df = spark.createDataFrame(rows, "person_id long, day int, drug string")
     assert {r["person_id"]: r["pathway"] for r in pw.pathways(df, "person_id", "day", "drug").collect()} == {1: "a → b", 2: "b"}
     assert [(r["from_drug"], r["to_drug"]) for r in pw.transitions(df, "person_id", "day", "drug").collect()] == [("a", "b")]
+
+
+def test_median_interval_equals_resampled_medians(spark):
+    rng = np.random.default_rng(4)
+    days = np.ceil(rng.exponential(40, 90)).astype(int)
+    rows = [(int(t), "a" if i < 60 else "b" if i < 88 else "same" if i < 89 else None) for i, t in enumerate(days)] + [(7, "one day")] * 5
+    got = {(r["variable"], r["level"]): r for r in median_interval(spark.createDataFrame(rows, "t int, g string"), "t", ["g"]).collect()}
+    assert set(got) == {("all", "all"), ("g", "a"), ("g", "b"), ("g", "one day")}
+    for (_, level), r in got.items():
+        times = np.sort([t for t, g in rows if level in ("all", g)])
+        half = -(-len(times) // 2) - 1
+        draws = np.sort(rng.choice(times, (20_000, len(times))), axis=1)[:, half]
+        assert r["n"] == len(times) and r["median_days"] == times[half]
+        assert np.mean(draws < r["ci_low"]) < 0.03 and np.mean(draws <= r["ci_low"]) > 0.02
+        assert np.mean(draws < r["ci_high"]) < 0.98 and np.mean(draws <= r["ci_high"]) > 0.97
+
+
+def test_large_groups_have_the_limits_of_exact_sums():
+    for n in (1999, 2000, 2001, 2002):
+        assert least_count(n, 0.025) == pytest.approx(n / 2 - 0.98 * n**0.5, abs=2)
+        assert least_count(n, 0.975) == pytest.approx(n / 2 + 0.98 * n**0.5, abs=2)
+
+
+def test_starters_model_equals_a_fit_of_the_starter_frame(spark):
+    location = data_dir("sf0.01")
+    got = {r["covariate"]: r for r in jobs.cox_all_starters_job(spark, location).collect()}
+    people = [r for r in jobs.starter_frame_job(spark, location).collect()]
+    assert {r["n"] for r in got.values()} == {len(people)}
+    assert {r["events"] for r in got.values()} == {sum(p["event"] for p in people)}
+    columns = {
+        "age_at_index": [p["age_at_index"] for p in people], "male": [p["gender"] == "MALE" for p in people],
+        "contact_days": [p["contact_days"] for p in people], **{f: [p[f] for p in people] for f in ("chd", "ckd", "depression", "hypertension")},
+        "race_black": [p["race"] == "Black or African American" for p in people], "race_asian": [p["race"] == "Asian" for p in people],
+        "dur_6_12": [p["diabetes_duration"] == "6–12 mo" for p in people], "dur_12_18": [p["diabetes_duration"] == "12–18 mo" for p in people],
+        "dur_18_24": [p["diabetes_duration"] == "18–24 mo" for p in people],
+        "race_native_american": [p["race"] == "American Indian or Alaska Native" for p in people],
+        "race_pacific_islander": [p["race"] == "Native Hawaiian or Other Pacific Islander" for p in people],
+    }
+    x = np.column_stack([columns[c] for c in got]).astype(float)
+    time, event = (np.array([p[c] for p in people]) for c in ("time", "event"))
+    assert {r["status"] for r in got.values()} == {"ok"}
+    coef, se = _fit_numpy(time.astype(float), event, x)
+    assert [r["coef"] for r in got.values()] == pytest.approx(list(coef), abs=2e-6)
+    assert [r["se"] for r in got.values()] == pytest.approx(list(se), abs=2e-6)
