@@ -5,6 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+# Rows of documents that go to a Python worker at once.
+BATCH_ROWS = 2_000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``BATCH_ROWS`` rows to Python at once.
+
+    Rows of texts are long, and a batch is held several times over, in the worker and in the
+    executor beside it.  A lower setting stays as it is.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
 
 
 def texts_of(column) -> list[str]:
