@@ -34,7 +34,7 @@ TRAINING_PAGES = 300
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>", re.S
 )
-_ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ATTRIBUTES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 UNREAD = frozenset("script style noscript template svg iframe object title select textarea option".split())
@@ -62,6 +62,16 @@ ROLES = {
 _ROLE_OF = {name: role for role, names in ROLES.items() for name in names.split()}
 _FOR_CONTENT = frozenset(("content",))
 
+# Words of compound names that say where or what an element is, but not what it is about.
+LAYOUT = frozenset(
+    "area bar block body bottom box button col column container content footer group head header heading icon image inner "
+    "item items label left link links list main outer panel primary right row secondary section slot small text title top "
+    "unit widget wrap wrapper".split()
+)
+
+# Elements that hold running text; their ids are targets of links.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+
 # Prior weights for content: what a name says counts until labelled pages say otherwise.
 PRIOR = {"content": 4.0, "links": -4.0, "hidden": -12.0} | {role: -10.0 for role in ROLES if role != "content"}
 
@@ -74,19 +84,36 @@ class Element:
 
     __slots__ = ("tag", "roles", "own", "around")
 
-    def __init__(self, tag: str, attributes: str, around: tuple[Element, ...]):
-        self.tag, self.roles, self.around = tag, _roles(tag, attributes), around
+    def __init__(self, tag: str, attributes: str, around: tuple[Element, ...], inside: bool):
+        self.tag, self.roles, self.around = tag, _roles(tag, attributes, inside), around
         self.own = frozenset({_ROLE_OF[tag]} if tag in _ROLE_OF else ())
 
 
-def _roles(tag: str, attributes: str) -> frozenset[str]:
-    """The roles that a tag and its attributes name."""
+def _named_roles(name: str, inside: bool) -> set[str]:
+    """The roles that a class or id names, as a whole or by its parts.
+
+    Inside an article a part counts only if layout words, numbers and other roles follow:
+    "tags-list" is a list of tags, "tags-explained" a section about them.
+    """
+    if name in _ROLE_OF:
+        return {_ROLE_OF[name]}
+    roles: set[str] = set()
+    for part in reversed(re.split(r"[_-]+", name)):
+        if part in _ROLE_OF:
+            roles.add(_ROLE_OF[part])
+        elif inside and part not in LAYOUT and not part.isdigit():
+            break
+    return roles
+
+
+def _roles(tag: str, attributes: str, inside: bool) -> frozenset[str]:
+    """The roles that a tag and its attributes name; ``inside`` an article or not."""
     roles = {_ROLE_OF[tag]} if tag in _ROLE_OF else set()
     if attributes:
-        for values in _ATTRIBUTES.findall(attributes):
-            for name in re.split(r"[\s_-]+", "".join(values).lower()):
-                if name in _ROLE_OF:
-                    roles.add(_ROLE_OF[name])
+        for attribute, *values in _ATTRIBUTES.findall(attributes):
+            if not (inside and tag in PARAGRAPHS and attribute.lower() == "id"):
+                for name in "".join(values).lower().split():
+                    roles |= _named_roles(name, inside)
         if "hid" in attributes.lower() or "none" in attributes.lower():
             if _HIDDEN.search(attributes):
                 roles.add("hidden")
@@ -148,7 +175,8 @@ def leaf_blocks(page: str) -> list[Block]:
                         break
                     if stack[i].tag not in INLINE:
                         break
-            stack.append(Element(tag, m[3], tuple(stack) if tag in _ARTICLES else ()))
+            inside = any(e.tag in _ARTICLES for e in stack)
+            stack.append(Element(tag, m[3], tuple(stack) if tag in _ARTICLES else (), inside))
     if at < len(page):
         if not parts:
             above = tuple(stack)
@@ -281,17 +309,24 @@ def train_page_model(pages: list[list[tuple[tuple[str, ...], int]]], steps: int
     return PageModel(dict(zip(names, weights.tolist())), follow.tolist())
 
 
-def learn_from_pages(pages: DataFrame, training_pages: int = TRAINING_PAGES, html_column: str = "html") -> PageModel:
+def learn_from_pages(
+    pages: DataFrame,
+    training_pages: int = TRAINING_PAGES,
+    html_column: str = "html",
+    longest: int = 100_000,
+    most_blocks: int = 100,
+) -> PageModel:
     """Train on about ``training_pages`` pages chosen by a hash of their html, as far as
-    they name their article; without any, the prior alone decides."""
-    named = pages.select(F.col(html_column).alias("html")).where("html is not null and length(html) < 100000")
-    share = F.lit(1_000_000.0 * training_pages / max(1, pages.count()))
+    they name their article; without any, the prior alone decides.  Only pages of fewer than
+    ``longest`` characters and at most ``most_blocks`` blocks train the field."""
+    named = pages.select(F.col(html_column).alias("html")).where(F.length(html_column) < longest).distinct()
+    share = F.lit(1_000_000.0 * training_pages / max(1, named.count()))
     chosen = named.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share)
     labelled = []
-    for page in sorted({r["html"] for r in chosen.collect()}):
+    for page in sorted(r["html"] for r in chosen.collect()):
         blocks = leaf_blocks(page)
         labels = own_labels(blocks)
-        if labels and len(blocks) <= 100:
+        if labels and len(blocks) <= most_blocks:
             full = [features for _, features in blocks]
             bare = [tuple(f for f in features if f.startswith(("words", "ends", "links"))) for features in full]
             labelled += [list(zip(full, labels)), list(zip(bare, labels))]

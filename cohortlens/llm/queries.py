@@ -59,7 +59,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:
-    """The secrets of every document: counts per pattern, and all spans as text."""
+    """The secrets of every document: counts per pattern, all spans as text, and how many
+    decimal digits the number of guesses for each span's value has."""
     docs = read(spark, location, "documents")
     found = docs.select("doc_id", secret_spans(docs, frequent_words(docs)).alias("found"))
     as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -70,6 +71,7 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
         *map(count, ("assign", "access", "hex")),
         F.sha2(as_text(known).cast("binary"), 256).alias("base_sha256"),
         as_text(F.col("found")).alias("spans"),
+        F.array_join(F.transform("found", lambda s: F.format_number(s["digits"], 1)), ";").alias("guess_digits"),
     )
 
 

@@ -1,9 +1,10 @@
 """Secrets in texts: known formats, and values that are hard to guess.
 
 Three patterns find assignments, access keys and long hexadecimal strings.
-Values in other credential contexts are rated by how many guesses they would
-take: dynamic programming finds the cheapest way to split a value into words,
-dates, repeats, keyboard walks and spans that only brute force finds.
+Every value in a credential context is rated by how many guesses it would take:
+dynamic programming finds the cheapest way to split it into words, dates,
+repeats, keyboard walks and spans that only brute force finds.  Values that no
+pattern covers are secrets if they are hard to guess.
 """
 
 from __future__ import annotations
@@ -54,6 +55,13 @@ _DATE = re.compile(r"(?:\d{1,2}[-/.]?\d{1,2}[-/.]?(?:19|20)?\d\d|(?:19|20)\d\d[-
 _LONGEST_WORD = 24
 _WORD = re.compile(r"[^\W\d_]+")
 
+# Letters in the order of a natural word: vowels between short groups of consonants.
+_WORD_SHAPE = re.compile(r"(?!.*(?:q(?!u)|[jv][b-df-hj-np-tv-xz]))(?:[^aeiouyà-ÿ]{0,4}[aeiouyà-ÿ]{1,3})+[^aeiouyà-ÿ]{0,4}")
+
+# Decimal digits per letter of such a word, and those of the largest word lists.
+_LETTER_DIGITS, _LISTED_DIGITS = 0.7, 6.0
+_LISTED_LETTERS = 16
+
 
 @lru_cache(maxsize=1)
 def _neighbours() -> dict[str, str]:
@@ -66,16 +74,32 @@ def _neighbours() -> dict[str, str]:
     return near
 
 
+def unknown_words(value: str) -> dict[int, tuple[int, float]]:
+    """By their end, the start and digits of runs of letters that look like natural words.
+
+    They keep ordinary words cheap that a small corpus doesn't show often enough.
+    """
+    found = {}
+    for m in _WORD.finditer(value):
+        low, length = m[0].lower(), len(m[0])
+        if m[0] in (low, low.capitalize(), low.upper()) and _WORD_SHAPE.fullmatch(low):
+            digits = min(_LETTER_DIGITS * length, _LISTED_DIGITS) + _LETTER_DIGITS * max(0, length - _LISTED_LETTERS)
+            found[m.end()] = (m.start(), digits)
+    return found
+
+
 def guess_digits(value: str, ranks: dict[str, int]) -> float:
     """Decimal digits of the number of guesses that ``value`` takes.
 
     The cheapest segmentation counts: a word costs its rank (more with capitals or
-    look-alike digits), a date the days of a century, a repeat its unit times its length,
-    a keyboard walk its start and turns, and any other character a factor of ten.
+    look-alike digits), an unknown word by its letters, a date the days of a century, a
+    repeat its unit times its length, a keyboard walk its start and turns, and any other
+    character a factor of ten.
     """
     low = value.lower()
     plain = low.translate(LEET)
     near = _neighbours()
+    shaped = unknown_words(value)
     best = [0.0] + [math.inf] * len(value)
     walk = run = 0
     for end in range(1, len(value) + 1):
@@ -87,6 +111,8 @@ def guess_digits(value: str, ranks: dict[str, int]) -> float:
                 cost = min(cost, best[start] + math.log10(rank + 1) + capitals + 0.3)
             if 4 <= end - start <= 10 and value[end - 1].isdigit() and _DATE.fullmatch(value, start, end):
                 cost = min(cost, best[start] + 4.6)
+        if end in shaped:
+            cost = min(cost, best[shaped[end][0]] + shaped[end][1])
         last = low[end - 1]
         run = run + 1 if end > 1 and low[end - 2] == last else 1
         walk = walk + 1 if end > 1 and last in near.get(low[end - 2], "") else 1
@@ -101,23 +127,24 @@ def guess_digits(value: str, ranks: dict[str, int]) -> float:
     return best[-1]
 
 
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, float]
 
 
 def find_secrets(text: str, ranks: dict[str, int]) -> list[Span]:
-    """Spans (kind, start, end) in order of start; code points, end exclusive."""
-    spans: list[Span] = [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
+    """Spans (kind, start, end, guess digits of the value) in order of start; code points,
+    end exclusive."""
+    spans: list[Span] = [("hex", *m.span(), guess_digits(m[0], ranks)) for m in HEX.finditer(text)]
     if "AKIA" in text:
-        spans += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
+        spans += [("access", *m.span(), guess_digits(m[0], ranks)) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     if ":" in text or "=" in text:
-        spans += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
-    known = sorted((start, end) for _, start, end in spans)
+        spans += [("assign", *m.span(), guess_digits(m[2], ranks)) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
+    known = sorted((start, end) for _, start, end, _ in spans)
     for m in CONTEXT.finditer(text) if ":" in text or "=" in text or "->" in text or " is " in text else ():
         value = m[1].rstrip(".,;:!?)")
         start, end = m.start(1), m.start(1) + len(value)
         covered = any(a < end and start < b for a, b in known)
-        if not covered and len(value) >= MIN_ASSIGNED and guess_digits(value, ranks) >= HARD_TO_GUESS:
-            spans.append(("guess", start, end))
+        if not covered and len(value) >= MIN_ASSIGNED and (digits := guess_digits(value, ranks)) >= HARD_TO_GUESS:
+            spans.append(("guess", start, end, digits))
     order = {"assign": 0, "access": 1, "hex": 2, "guess": 3}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
@@ -174,6 +201,7 @@ SPANS = T.ArrayType(
         T.StructField("kind", T.StringType()),
         T.StructField("start", T.IntegerType()),
         T.StructField("end", T.IntegerType()),
+        T.StructField("digits", T.DoubleType()),
     ])
 )
 
@@ -188,7 +216,7 @@ def secret_spans(docs: DataFrame, dictionary: list[str], text_column: str = "tex
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = (find_secrets(t, shared.value) for t in texts_of(texts))
-            yield pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found], dtype=object)
+            yield pd.Series([[dict(zip(("kind", "start", "end", "digits"), s)) for s in spans] for spans in found], dtype=object)
 
     return scan(F.col(text_column))
 
@@ -203,7 +231,7 @@ def mask_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     def masked(text: str) -> str:
         parts, at = [], 0
-        for _, start, end in find_secrets(text, shared.value):
+        for _, start, end, _ in find_secrets(text, shared.value):
             if start >= at:
                 parts += [text[at:start], "[secret]"]
             at = max(at, end)

@@ -17,7 +17,7 @@ import numpy as np
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Chunks and words that one worker remembers before it starts afresh.
-MAX_CACHED = 500_000
+MAX_CACHED = 200_000
 
 # Separators that Python splits at but the tokenizer takes for symbols; texts that hold
 # one are a single chunk.

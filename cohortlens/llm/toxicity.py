@@ -2,9 +2,9 @@
 
 Texts are folded first: accents and case go, letters of other alphabets and
 digits that look like Latin letters become those letters.  An Aho-Corasick
-automaton then finds every lexicon entry at the start of a word.  Exception
-phrases are longer entries that cancel the entry they contain.  The summed
-weights, plain and normalised by length, give the score.
+automaton then finds every lexicon entry at the start of a word.  Exceptions
+are whole words and phrases of two or three words that cancel the entries they
+contain.  The summed weights, plain and normalised by length, give the score.
 
 The lexicon is learned from labelled documents: word beginnings are chosen one
 by one by how many toxic documents each explains that earlier ones left.
@@ -42,7 +42,13 @@ MIN_RATIO = 12.0
 MIN_NEW_DOCS = 4
 CERTAIN_DOCS = 20
 
-_SLICE_CHARS = 2_000_000
+# Words of an exception phrase.
+PHRASE_WORDS = (2, 3)
+
+_SLICE_CHARS = 400_000
+
+# Planes with letters, among them the mathematical alphabets.
+_FOLDED_CODES = 0x20000
 
 # Characters that stand for a Latin letter: digits and signs, then Cyrillic and Greek.
 LOOK_ALIKES = {
@@ -55,10 +61,10 @@ LOOK_ALIKES = {
 
 @lru_cache(maxsize=1)
 def _folding() -> np.ndarray:
-    """A byte for each code point of the basic plane: a folded letter, 1 for a letter
+    """A byte for each code point of the first two planes: a folded letter, 1 for a letter
     that folds to none, or a space.  The letters i and l count as one, as 1 may be either."""
-    table = np.full(0x10000, 32, np.uint8)
-    for code in range(0x10000):
+    table = np.full(_FOLDED_CODES, 32, np.uint8)
+    for code in range(_FOLDED_CODES):
         char = chr(code)
         if 0xD800 <= code < 0xE000 or not (char.isalnum() or char in LOOK_ALIKES):
             continue
@@ -73,7 +79,7 @@ def fold(texts: list[str]) -> list[str]:
     """Each text in folded letters, with a space in front."""
     codes, starts = code_points(texts)
     table = _folding()
-    folded = table[np.minimum(codes, 0xFFFF)].tobytes().decode("latin-1")
+    folded = table[np.minimum(codes, _FOLDED_CODES - 1)].tobytes().decode("latin-1")
     return [" " + folded[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
@@ -93,8 +99,8 @@ class ToxicityModel:
         return {"weights": self.weights, "coefficients": self.coefficients, "_automaton": None}
 
     def weight(self, folded: str) -> float:
-        """Summed weights of the entries found; of those that begin at the same place,
-        the longest alone counts, so that an exception cancels what it contains."""
+        """Summed weights of the entries found.  Of those that begin at the same place the
+        longest alone counts, and none counts that begins within an exception."""
         if not self.weights:
             return 0.0
         if self._automaton is None:
@@ -109,7 +115,13 @@ class ToxicityModel:
             start = end - entry[0]
             if start not in found or found[start] < entry:
                 found[start] = entry
-        return sum(value for _, value in found.values())
+        total, spared = 0.0, 0
+        for start, (length, value) in sorted(found.items()):
+            if not value:
+                spared = max(spared, start + length)
+            elif start >= spared:
+                total += value
+        return total
 
     @staticmethod
     def features(weight: float, length: int) -> tuple[float, float, float, float]:
@@ -157,7 +169,29 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> dict[str, float]:
     for phrase, n in benign.items():
         if phrase not in weights and n >= MIN_NEW_DOCS and odds(phrase) < 1 and any(phrase.startswith(e) for e in weights):
             weights[phrase] = 0.0
-    return weights
+    return weights | dict.fromkeys(exception_phrases(toxic, clean, {e for e, w in weights.items() if w}), 0.0)
+
+
+def exception_phrases(toxic: list[str], clean: list[str], entries: set[str]) -> list[str]:
+    """Phrases around a word of the lexicon that speak for a clean text."""
+    lengths = range(min(ENTRY_LENGTHS), max(ENTRY_LENGTHS) + 2)
+    listed = lru_cache(maxsize=None)(lambda word: any((word + " ")[:n] in entries for n in lengths))
+
+    def phrases(folded: str) -> set[str]:
+        words = folded.split()
+        return {
+            " ".join(words[start : start + size]) + " "
+            for i, word in enumerate(words)
+            if listed(word)
+            for size in PHRASE_WORDS
+            for start in range(max(0, i - size + 1), min(i, len(words) - size) + 1)
+        }
+
+    benign = Counter(p for text in clean for p in phrases(text))
+    common = {p for p, n in benign.items() if n >= MIN_NEW_DOCS}
+    harmful = Counter(p for text in toxic for p in phrases(text) & common) if common else {}
+    share = len(toxic) / max(1, len(clean))
+    return sorted(p for p in common if harmful.get(p, 0) < benign[p] * share)
 
 
 def without_near_copies(folded: list[str]) -> list[int]:
