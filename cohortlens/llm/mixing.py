@@ -3,7 +3,8 @@
 Iterative proportional fitting rakes the token weights of (source, language,
 topic) cells until every marginal meets its target.  Each document is then
 kept with the calibrated probability of its cell, decided by a hash of its id,
-so that a repeated run keeps the same documents.
+so that a repeated run keeps the same documents.  Where documents name no topic,
+it is learned from their words.
 
 Only cells reach the Spark driver.  Categories with less than a thousandth of
 the tokens are pooled unless a target names them, which bounds each dimension by
@@ -13,9 +14,10 @@ a thousand categories and the named ones.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.topics import count_words, topic_of
 from cohortlens.sources.store import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -32,30 +34,17 @@ ROUNDS = 200
 TOLERANCE = 1e-9
 
 
-def token_estimate(text: Column) -> Column:
-    """Space-delimited words of a text, at least one."""
-    text = F.coalesce(text, F.lit(""))
-    return F.length(text) - F.length(F.translate(text, " \n", "")) + 1
+def tempered_targets(cells: list[tuple[str, ...]], tokens: np.ndarray, power: float = TEMPER) -> list[dict[str, float]]:
+    """Target shares of every dimension: those of cells whose tokens are raised to ``power``.
 
-
-def text_form(text: Column) -> Column:
-    """The form of a text, which stands for its topic where no topic is given."""
-    head = F.coalesce(text, F.lit(""))
-    marks = F.length(head) - F.length(F.translate(head, "|#$%&*!{}<>=;_", ""))
-    return (
-        F.when(F.length(head) < 200, "note")
-        .when(marks * 20 > F.length(head), "listing")
-        .when(head == F.upper(head), "capitals")
-        .when(F.length(head) >= 8000, "long read")
-        .otherwise("prose")
-    )
-
-
-def tempered_targets(tokens: dict[str, float], power: float = TEMPER) -> dict[str, float]:
-    """Target shares in proportion to each category's tokens raised to ``power``."""
-    raised = {k: v**power for k, v in tokens.items()}
-    total = sum(raised.values())
-    return {k: v / total for k, v in raised.items()}
+    As they come from one table, they can be met together, also where topics keep to a language.
+    """
+    raised = tokens**power / (tokens**power).sum()
+    targets: list[dict[str, float]] = [{} for _ in cells[0]]
+    for cell, share in zip(cells, raised.tolist()):
+        for shares, name in zip(targets, cell):
+            shares[name] = shares.get(name, 0.0) + share
+    return targets
 
 
 def rake(cells: list[tuple[str, ...]], tokens: np.ndarray, targets: list[dict[str, float]]) -> np.ndarray:
@@ -85,44 +74,37 @@ def rake(cells: list[tuple[str, ...]], tokens: np.ndarray, targets: list[dict[st
     return weights
 
 
-def _categories(docs: DataFrame) -> list[Column]:
-    topic = docs["topic"].cast("string") if "topic" in docs.columns else text_form(docs["text"])
-    columns = {"source": docs["source"].cast("string"), "lang": docs["lang"].cast("string"), "topic": topic}
-    return [F.coalesce(columns[c], F.lit("(none)")).alias(c) for c in DIMENSIONS]
-
-
 def _with_mixing(docs: DataFrame, targets: dict[str, dict[str, float]] | None) -> DataFrame:
     """``docs`` with a struct ``_mixing`` of its cell, tokens, weight, probability and decision."""
-    tokens = token_estimate(docs["text"]).cast("long").alias("tokens")
-    counted = materialize(docs.select(*_categories(docs), tokens), "mixing-tokens")
-    total = counted.agg(F.sum("tokens")).first()[0] or 0
+    counted = materialize(docs.withColumn("_counted", count_words(docs)), "mixing-tokens")
+    tokens = F.col("_counted.tokens")
+    topic = F.col("topic").cast("string") if "topic" in docs.columns else topic_of(counted, "_counted.words")
+    columns = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": topic}
+    categories = {c: F.coalesce(columns[c], F.lit("(none)")) for c in DIMENSIONS}
+    small = materialize(counted.select(*[categories[c].alias(c) for c in DIMENSIONS], tokens.alias("tokens")), "mixing-cells")
+    total = small.agg(F.sum("tokens")).first()[0] or 0
     kept: dict[str, list[str]] = {}
     for c in DIMENSIONS:
         named = F.col(c).isin(list((targets or {}).get(c) or {}))
-        sums = counted.groupBy(c).agg(F.sum("tokens").alias("n")).where((F.col("n") >= POOLED_SHARE * total) | named)
+        sums = small.groupBy(c).agg(F.sum("tokens").alias("n")).where((F.col("n") >= POOLED_SHARE * total) | named)
         kept[c] = sorted(r[c] for r in sums.collect())
     pooled = lambda column, c: F.when(column.isin(kept[c]), column).otherwise(POOLED).alias(c)
-    cells = counted.groupBy(*[pooled(F.col(c), c) for c in DIMENSIONS]).agg(F.sum("tokens").alias("n"))
+    cells = small.groupBy(*[pooled(F.col(c), c) for c in DIMENSIONS]).agg(F.sum("tokens").alias("n"))
     rows = sorted((tuple(r[c] for c in DIMENSIONS), float(r["n"])) for r in cells.collect())
     keys, held = [key for key, _ in rows], np.array([n for _, n in rows])
     table = []
     if keys:
-        shares = []
-        for axis, c in enumerate(DIMENSIONS):
-            sums: dict[str, float] = {}
-            for key, n in rows:
-                sums[key[axis]] = sums.get(key[axis], 0.0) + n
-            shares.append((targets or {}).get(c) or tempered_targets(sums))
+        shares = [(targets or {}).get(c) or own for c, own in zip(DIMENSIONS, tempered_targets(keys, held))]
         weights = rake(keys, held, shares)
         table = [(key, float(w), float(w / weights.max())) for key, w in zip(keys, weights)]
     names = ", ".join(f"{c}: string" for c in DIMENSIONS)
     calibrated = docs.sparkSession.createDataFrame(table, f"_cell struct<{names}>, _weight double, _probability double")
-    cell = F.struct(*[pooled(column, c) for column, c in zip(_categories(docs), DIMENSIONS)])
-    joined = docs.select("*", cell.alias("_cell"), tokens.alias("_tokens")).join(F.broadcast(calibrated), "_cell")
+    cell = F.struct(*[pooled(categories[c], c) for c in DIMENSIONS])
+    joined = counted.withColumn("_cell", cell).join(F.broadcast(calibrated), "_cell")
     place = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
     mixing = F.struct(
         "_cell.*",
-        F.col("_tokens").alias("tokens"),
+        tokens.alias("tokens"),
         F.col("_weight").alias("weight"),
         F.col("_probability").alias("probability"),
         (place < F.col("_probability")).alias("sampled"),
@@ -136,10 +118,11 @@ def mixing_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] |
 
     ``targets`` gives shares by dimension and category; a dimension without them gets
     tempered ones.  No document repeats: the cell of the largest weight is kept whole and
-    all others are sampled in proportion to it, so that every share is met.  Null categories count as one of their own, a null text as an empty
-    one; repeated rows are kept or left together.  An empty input gives an empty result.
+    all others are sampled in proportion to it, so that every share is met.  Null categories count as one of their own, a null text as an
+    empty one; repeated rows are kept or left together.  An empty input gives an empty result.
     """
-    return _with_mixing(docs, targets).select("doc_id", "_mixing.*")
+    needed = [c for c in ("doc_id", "text", *DIMENSIONS) if c in docs.columns]
+    return _with_mixing(docs.select(*needed), targets).select("doc_id", "_mixing.*")
 
 
 def sample_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:

@@ -3,9 +3,10 @@
 Every text becomes a set of five-word shingles.  ProbMinHash lets each shingle
 arrive at random registers in a Poisson process whose rate is its weight; the
 first arrival at a register is its signature value, and a shingle stops once it
-can no longer be first anywhere.  All shingles weigh the same, however often a
-text repeats them, so two texts agree in a register with the Jaccard similarity
-of their sets, the one that is verified.
+can no longer be first anywhere.  Most registers give all shingles of a text the
+same weight, so that two texts agree in them with the Jaccard similarity of their
+sets, the one that is verified.  Further registers weigh a shingle by how often the
+text holds it and agree with the probability Jaccard similarity of these counts.
 
 Bands of registers put similar texts into shared buckets.  The members of a
 bucket are first compared with two of them drawn at random, which joins dense
@@ -39,6 +40,9 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
 
+# Bands of the registers that weigh shingles by their counts.
+WEIGHTED_BANDS = 5
+
 # Characters signed at once and words remembered, which bound the memory of a worker.
 _SLICE_CHARS = 400_000
 _MAX_CACHED = 100_000
@@ -57,8 +61,8 @@ class WordHashes(dict):
         return value
 
 
-def distinct_shingles(words: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, shingle hash) of every distinct shingle of each text, sorted.
+def distinct_shingles(words: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, shingle hash, count) of every distinct shingle of each text, sorted.
 
     A text shorter than a shingle has one shingle, all of its words; one without words
     has none.
@@ -66,7 +70,7 @@ def distinct_shingles(words: list[np.ndarray], size: int) -> tuple[np.ndarray, n
     padded = [np.concatenate([w, np.zeros(size - len(w), np.uint64)]) if 0 < len(w) < size else w for w in words]
     lengths = np.array([len(w) for w in padded], np.int64)
     if not lengths.sum():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     flat = np.concatenate(padded)
     text = np.repeat(np.arange(len(words)), lengths)
     combined = np.zeros(len(flat) - size + 1, np.uint64)
@@ -75,8 +79,8 @@ def distinct_shingles(words: list[np.ndarray], size: int) -> tuple[np.ndarray, n
     inside = text[: len(combined)] == text[size - 1 :]
     bits = np.uint64(42)
     keys = (text[: len(combined)][inside].astype(np.uint64) << bits) | (mix64(combined[inside]) >> np.uint64(22))
-    keys = np.unique(keys)
-    return (keys >> bits).astype(np.int64), keys & np.uint64((1 << 42) - 1)
+    keys, counts = np.unique(keys, return_counts=True)
+    return (keys >> bits).astype(np.int64), keys & np.uint64((1 << 42) - 1), counts
 
 
 def prob_min_hash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -111,10 +115,12 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             texts = texts_of(batch["text"])
             for part in slices(texts, _SLICE_CHARS):
                 words = [np.fromiter(map(hashes.__getitem__, w), np.uint64, len(w)) for w in map(str.split, texts[part])]
-                text, shingle = distinct_shingles(words, SHINGLE_WORDS)
-                found = prob_min_hash(text, shingle, np.ones(len(text)), len(words), BANDS * BAND_ROWS)
-                rows = (found.reshape(len(words), BANDS, BAND_ROWS) * factors).sum(axis=2, dtype=np.uint64)
-                bands = mix64(rows + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                text, shingle, count = distinct_shingles(words, SHINGLE_WORDS)
+                plain = prob_min_hash(text, shingle, np.ones(len(text)), len(words), BANDS * BAND_ROWS)
+                weighted = prob_min_hash(text, shingle, count, len(words), WEIGHTED_BANDS * BAND_ROWS)
+                found = np.hstack([plain, weighted]).reshape(len(words), BANDS + WEIGHTED_BANDS, BAND_ROWS)
+                rows = (found * factors).sum(axis=2, dtype=np.uint64)
+                bands = mix64(rows + np.arange(BANDS + WEIGHTED_BANDS, dtype=np.uint64)).view(np.int64)
                 ends = np.searchsorted(text, np.arange(len(words) + 1))
                 short = shingle.astype("<u4")
                 yield pd.DataFrame({
