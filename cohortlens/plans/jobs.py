@@ -24,9 +24,11 @@ from cohortlens.operators import describe as ds
 from cohortlens.operators import pathways as pw
 from cohortlens.operators import regimens as rg
 from cohortlens.operators import survival as sv
+from cohortlens.operators.episodes import risk_weights, split_at_onsets
 from cohortlens.operators.kidney import kidney_disease
 from cohortlens.operators.propensity import balance_rows, propensity_weights
 from cohortlens.operators.quality import RECORD_TABLES, record_quality
+from cohortlens.operators.screening import false_discovery_rate, screen_traits
 from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.operators.temporal import KEY, anchors, collapse_eras, latest_as_of, occurrence_rule
 from cohortlens.operators.vocabulary import (
@@ -50,7 +52,7 @@ COHORT_TABLES = (
 
 def report(df: DataFrame) -> DataFrame:
     """Round double columns to six decimals, but for p-values and copied laboratory values."""
-    exact = lambda name: name == "p" or name.startswith("p_") or name.endswith(("_p", "_value"))
+    exact = lambda name: name in ("p", "q") or name.startswith("p_") or name.endswith(("_p", "_value"))
     return df.select(
         *[
             F.round(F.col(f.name), REPORT_DECIMALS).alias(f.name)
@@ -984,17 +986,52 @@ def starter_frame_job(spark: SparkSession, location: str) -> DataFrame:
 def cox_all_starters_job(spark: SparkSession, location: str) -> DataFrame:
     """Hazard ratios for escalating at all, people who never escalate included as censored."""
     rows = materialize(analysis.patient_features(_starters(spark, location)[0]), "starter_features")
+    return _starters_model(rows, _varying(rows.where("event = 1")))
+
+
+def _varying(rows: DataFrame) -> tuple[str, ...]:
+    """The covariates of the starters' models that differ between ``rows``."""
     covariates = study.MAIN_COVARIATES + ("contact_days",)
-    spread = rows.where("event = 1").agg(*[(F.min(c) < F.max(c)).alias(c) for c in covariates]).first()
-    used = tuple(c for c in covariates if spread[c])
+    spread = rows.agg(*[(F.min(c) < F.max(c)).alias(c) for c in covariates]).first()
+    return tuple(c for c in covariates if spread[c])
+
+
+def _starters_model(rows: DataFrame, covariates: tuple[str, ...], weight: str | None = None) -> DataFrame:
     schema = (
         "covariate string, n bigint, events bigint, coef double, se double, hr double, ci_low double, "
         "ci_high double, z double, p double, status string"
     )
-    if not used:
-        return spark.createDataFrame([], schema)
-    fit = cx.fit_cox(rows, "time", "event", [cx.CoxModel("starters", used)])["starters"]
-    return report(spark.createDataFrame([(r[0], fit.n, fit.events, *r[1:], fit.status) for r in fit.table()], schema))
+    if not covariates:
+        return rows.sparkSession.createDataFrame([], schema)
+    fit = cx.fit_cox(rows, "time", "event", [cx.CoxModel("starters", covariates)], weight=weight)["starters"]
+    table = [(r[0], fit.n, fit.events, *r[1:], fit.status) for r in fit.table()]
+    return report(rows.sparkSession.createDataFrame(table, schema))
+
+
+def cox_time_varying_job(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard ratios for escalating, each comorbidity counting from the day after its first record."""
+    people, inputs = _starters(spark, location)
+    onsets = {f.name: f"{f.name}_onset" for f in study.STUDY.flags}
+    rows = split_at_onsets(starters.onset_days(analysis.patient_features(people), inputs), onsets)
+    rows = materialize(rows, "starter_episodes")
+    # At most one entry per day of follow-up.
+    event_days = sorted(r["time"] for r in rows.where("event = 1").select("time").distinct().collect())
+    if not event_days:
+        return _starters_model(rows, ())
+    days = F.array(*[F.lit(d) for d in event_days])
+    at_risk = rows.where(F.exists(days, lambda d: (d > F.col("start")) & (d <= F.col("time"))))
+    among_events = _varying(rows.where("event = 1"))
+    used = tuple(c for c in _varying(at_risk) if c in among_events)
+    return _starters_model(risk_weights(rows), used, "weight")
+
+
+def baseline_code_screen_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every code on record in the year before metformin, tested for faster or slower escalation."""
+    people, inputs = _starters(spark, location)
+    held = starters.baseline_codes(inputs.tables, people)
+    tests = materialize(screen_traits(people, held, KEY, "concept_id"), "code_tests")
+    named = decode_concepts(false_discovery_rate(tests), inputs.tables["concept"], {"concept_name": "concept_id"})
+    return report(named.select("concept_id", "concept_name", "n_with", "events", "expected", "chi2", "p", "q"))
 
 
 def escalation_incidence_job(spark: SparkSession, location: str) -> DataFrame:

@@ -12,10 +12,11 @@ from cohortlens.functions.distributions import chi2_sf
 from cohortlens.functions.ties import FEW_EVENTS, tied_sums
 from cohortlens.operators import pathways as pw
 from cohortlens.operators.cox import CoxModel, fit_cox
+from cohortlens.operators.episodes import risk_weights, split_at_onsets
 from cohortlens.operators.survival import least_count, median_interval
 from cohortlens.operators.propensity import balance_rows, propensity_weights
 from cohortlens.plans import jobs
-from support import data_dir
+from support import data_dir, duckdb_rows
 from test_statistics import _fit_numpy
 
 
@@ -170,3 +171,59 @@ def test_starters_model_equals_a_fit_of_the_starter_frame(spark):
     coef, se = _fit_numpy(time.astype(float), event, x)
     assert [r["coef"] for r in got.values()] == pytest.approx(list(coef), abs=2e-6)
     assert [r["se"] for r in got.values()] == pytest.approx(list(se), abs=2e-6)
+
+
+def test_time_varying_model_is_the_maximum_of_a_day_by_day_likelihood(spark):
+    location = data_dir("sf0.01")
+    got = {r["covariate"]: r for r in jobs.cox_time_varying_job(spark, location).collect()}
+    people = jobs.starter_frame_job(spark, location).collect()
+    assert {(r["n"], r["events"], r["status"]) for r in got.values()} == {(len(people), sum(p["event"] for p in people), "ok")}
+    codes = {(r["set_name"], r["concept_id"]) for r in jobs.expand_concept_sets_job(spark, location).collect()}
+    flags = ("hypertension", "depression", "chd", "ckd")
+    first = {}
+    for person, code, day in duckdb_rows(location, "SELECT person_id, condition_concept_id, condition_start_date FROM condition_occurrence")[1]:
+        for f in flags:
+            if (f, code) in codes:
+                first[person, f] = min(day, first.get((person, f), day))
+    fixed = {
+        "age_at_index": lambda p: p["age_at_index"], "male": lambda p: p["gender"] == "MALE", "contact_days": lambda p: p["contact_days"],
+        "race_black": lambda p: p["race"] == "Black or African American", "race_asian": lambda p: p["race"] == "Asian",
+        "race_native_american": lambda p: p["race"] == "American Indian or Alaska Native",
+        "race_pacific_islander": lambda p: p["race"] == "Native Hawaiian or Other Pacific Islander",
+        "dur_6_12": lambda p: p["diabetes_duration"] == "6–12 mo", "dur_12_18": lambda p: p["diabetes_duration"] == "12–18 mo",
+        "dur_18_24": lambda p: p["diabetes_duration"] == "18–24 mo",
+    }
+    assert set(flags) <= set(got)
+
+    def value(p, c, t):
+        if c in fixed:
+            return float(fixed[c](p))
+        onset = first.get((p["person_id"], c))
+        return float(onset is not None and (onset - p["index_date"]).days < t)
+
+    beta = np.array([r["coef"] for r in got.values()])
+    slope, bend = np.zeros(len(beta)), np.zeros((len(beta), len(beta)))
+    for t in {p["time"] for p in people if p["event"]}:
+        at_risk = [p for p in people if p["time"] >= t]
+        x = np.array([[value(p, c, t) for c in got] for p in at_risk])
+        now = np.array([p["time"] == t and p["event"] == 1 for p in at_risk])
+        w = np.exp(x @ beta)
+        for i in range(now.sum()):
+            v = w * (1 - now * i / now.sum())
+            mean = v @ x / v.sum()
+            slope -= mean
+            bend += (x * v[:, None]).T @ x / v.sum() - np.outer(mean, mean)
+        slope += x[now].sum(axis=0)
+    assert np.abs(np.linalg.solve(bend, slope)).max() < 2e-6
+    assert [r["se"] for r in got.values()] == pytest.approx(list(np.sqrt(np.diag(np.linalg.inv(bend)))), abs=2e-6)
+
+
+def test_episodes_begin_the_day_after_an_onset(spark):
+    rows = [(1, 10, 1, None, 4), (2, 10, 1, -3, 10), (3, 5, 0, 0, 9), (4, 6, 1, 2, 2)]
+    people = spark.createDataFrame(rows, "id int, time int, event int, a_on int, b_on int")
+    episodes = split_at_onsets(people, {"a": "a_on", "b": "b_on"})
+    assert sorted((r["id"], r["start"], r["time"], r["event"], r["a"], r["b"]) for r in episodes.collect()) == [
+        (1, 0, 4, 0, 0, 0), (1, 4, 10, 1, 0, 1), (2, 0, 10, 1, 1, 0), (3, 0, 5, 0, 1, 0), (4, 0, 2, 0, 0, 0), (4, 2, 6, 1, 1, 1),
+    ]
+    weights = risk_weights(episodes).collect()
+    assert [sum(r["weight"] for r in weights if r["time"] >= t) for t in (1, 3, 6, 7, 11)] == [4, 4, 3, 2, 0]

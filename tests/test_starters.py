@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cohortlens.functions.distributions import chi2_sf
+from cohortlens.operators.screening import false_discovery_rate, screen_traits
 from cohortlens.plans import jobs, study
 from cohortlens.plans.reference_sql import COHORT_RULE_FLAGS_SQL
 from support import data_dir, duckdb_rows
@@ -48,3 +50,62 @@ def test_cohort_changes_compare_early_and_all_records(spark, scale):
     assert {r["person_id"]: (r["index_before"], r["index_after"], r["change"]) for r in got} == {
         p: (before.get(p), after.get(p), kind) for p, kind in kinds.items()
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_code_screen_matches_a_test_per_code(spark, scale):
+    location = data_dir(scale)
+    people = {r["person_id"]: r for r in jobs.starter_frame_job(spark, location).collect()}
+    records = " UNION ".join(
+        f"SELECT person_id, {day}, {code} FROM {table}"
+        for table, day, code in [
+            ("drug_exposure", "drug_exposure_start_date", "drug_concept_id"),
+            ("condition_occurrence", "condition_start_date", "condition_concept_id"),
+            ("measurement", "measurement_date", "measurement_concept_id"),
+        ]
+    )
+    above = defaultdict(set)
+    for ancestor, code in duckdb_rows(location, "SELECT ancestor_concept_id, descendant_concept_id FROM concept_ancestor")[1]:
+        above[code].add(ancestor)
+    held = defaultdict(set)
+    for person, day, code in duckdb_rows(location, records)[1]:
+        if person in people and code and 1 <= (people[person]["index_date"] - day).days <= 365:
+            for c in {code} | above[code]:
+                held[c].add(person)
+    expected = {}
+    for code, having in held.items():
+        if not 2 <= len(having) <= len(people) - 2:
+            continue
+        total = spread = 0.0
+        for t in {p["time"] for p in people.values() if p["event"]}:
+            at_risk = [i for i, p in people.items() if p["time"] >= t]
+            d, n, k = sum(people[i]["time"] == t and people[i]["event"] for i in at_risk), len(at_risk), len(having & set(at_risk))
+            total += d * k / n
+            spread += d * (n - d) / (n - 1) * k * (n - k) / n**2 if n > 1 else 0
+        events = sum(people[i]["event"] for i in having)
+        chi2 = (events - total) ** 2 / spread if spread else None
+        expected[code] = (len(having), events, total, chi2, chi2_sf(chi2, 1))
+    known = [e[4] for e in expected.values() if e[4] is not None]
+    names = dict(duckdb_rows(location, "SELECT concept_id, concept_name FROM concept")[1])
+    rows = jobs.baseline_code_screen_job(spark, location).collect()
+    got = {r["concept_id"]: r for r in rows}
+    assert len(rows) == len(got) and set(got) == set(expected) and got
+    for code, (n, events, total, chi2, p) in expected.items():
+        r = got[code]
+        assert (r["n_with"], r["events"], r["concept_name"]) == (n, events, names.get(code))
+        assert r["expected"] == pytest.approx(total, abs=1e-6)
+        if p is None:
+            assert (r["chi2"], r["p"], r["q"]) == (None, None, None)
+        else:
+            rates = [len(known) * x / sum(y <= x + 1e-12 for y in known) for x in known if x >= p - 1e-12]
+            assert (r["chi2"], r["p"], r["q"]) == pytest.approx((chi2, p, min(rates)), abs=1e-6)
+
+
+def test_traits_that_cannot_vary_have_no_test(spark):
+    people = spark.createDataFrame([(1, 5, 1), (2, 5, 1), (3, 2, 0), (4, 1, 0)], "id long, time int, event int")
+    held = spark.createDataFrame([(1, "late"), (2, "late"), (3, "early"), (4, "early"), (1, "single")], "id long, trait string")
+    got = {r["trait"]: r for r in false_discovery_rate(screen_traits(people, held, "id", "trait")).collect()}
+    assert {t: (r["n_with"], r["events"], r["expected"], r["chi2"], r["q"]) for t, r in got.items()} == {
+        "late": (2, 2, 2.0, None, None), "early": (2, 0, 0.0, None, None),
+    }
+    assert screen_traits(people.limit(0), held, "id", "trait").count() == 0
