@@ -299,17 +299,6 @@ def attributes_allowed(allowed: dict[str, tuple[int, ...]]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def require_age(index: DataFrame, person: DataFrame, min_age: int) -> DataFrame:
-    """Index rows of people at least ``min_age`` in the index year."""
-    joined = index.join(person.select(KEY, "year_of_birth"), KEY, "inner")
-    return joined.where(old_enough("index_date", "year_of_birth", min_age)).drop("year_of_birth")
-
-
-def require_attributes(df: DataFrame, allowed: dict[str, tuple[int, ...]]) -> DataFrame:
-    """Rows whose code columns are all in their allow-lists."""
-    return df.where(attributes_allowed(allowed))
-
-
 def combine_rules(rules: list[str], mode: str = "all") -> Column:
     """AND (``all``) or OR (``any``) of boolean rule columns."""
     cols = [F.col(r) for r in rules]
@@ -381,8 +370,9 @@ def build_cohort(
 ) -> DataFrame:
     """The cohort extract: one row per member × qualifying period × later exposure × ingredient.
 
-    With ``persist`` the index events and the per-person condition summary,
-    each read by several rules, are written once to the work folder.
+    With ``persist`` the index events, the per-person condition summary and the
+    members, each read several times, are written once to the work folder.  Names
+    and later exposures are looked up for members only.
     """
     inputs = inputs or tag_inputs(tables, spec, persist)
     index = index_events(inputs, tables["observation_period"], spec)
@@ -393,8 +383,10 @@ def build_cohort(
         cond = materialize(cond, "condition_summary")
     flags = rule_flags(index, inputs, spec, cond)
     members = index.join(flags.where("passes_all").select(KEY), KEY, "left_semi")
+    if persist:
+        members = materialize(members, "members")
     demo = decode_concepts(
-        tables["person"],
+        tables["person"].join(members.select(KEY), KEY, "left_semi"),
         tables["concept"],
         {"gender": "gender_concept_id", "race": "race_concept_id", "ethnicity": "ethnicity_concept_id"},
     ).select(KEY, "gender", "race", "ethnicity", "year_of_birth")
@@ -411,7 +403,7 @@ def build_cohort(
             base, labs, "index_date", "measurement_date", "value_as_number", "unit_source_value",
             spec.lab_prefix,
         )
-    rows = base.join(follow_exposures(index, inputs, spec), KEY, "inner")
+    rows = base.join(follow_exposures(members, inputs, spec), KEY, "inner")
     cols = [
         F.col(KEY),
         "gender",

@@ -1,4 +1,4 @@
-"""Row-level feature operators: bins, indicators, dummies, lookups and design matrices.
+"""Row-level feature operators: bins, indicators, dummies and lookups.
 
 All are native column expressions, so they stay inside whole-stage codegen.
 """
@@ -22,14 +22,6 @@ def bin_column(col: Column, edges: Sequence[float], labels: Sequence[str]) -> Co
     return expr
 
 
-def bin_ordinal(col: Column, labels: Sequence[str]) -> Column:
-    """1-based position of a bin label; null for other values."""
-    expr = None
-    for i, label in enumerate(labels, start=1):
-        expr = F.when(col == label, i) if expr is None else expr.when(col == label, i)
-    return expr
-
-
 def indicator(predicate: Column) -> Column:
     """1 where ``predicate`` holds, else 0 (null counts as 0)."""
     return F.when(predicate, 1).otherwise(0)
@@ -72,21 +64,3 @@ def count_flags(cols: Iterable[str]) -> Column:
     for c in cols:
         total = total + F.coalesce(F.col(c), F.lit(0))
     return total.cast("int")
-
-
-def design_matrix(
-    df: DataFrame,
-    duration: str,
-    event: str,
-    covariates: Sequence[str],
-    interactions: Sequence[tuple[str, str]] = (),
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Model columns only, incomplete rows dropped, product terms ``a_x_b`` added."""
-    cols = [duration, event, *covariates]
-    for a, b in interactions:
-        for c in (a, b):
-            if c not in cols:
-                cols.append(c)
-    out = df.select(*keep, *cols).dropna(subset=cols)
-    return out.withColumns({f"{a}_x_{b}": F.col(a) * F.col(b) for a, b in interactions})

@@ -37,12 +37,6 @@ class DayWindow:
 ANY_TIME = DayWindow(None, None)
 
 
-def in_calendar_window(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Rows whose date ``col`` lies in the half-open range ``[lo, hi)``."""
-    c = F.col(col)
-    return df.where((c >= F.lit(lo)) & (c < F.lit(hi)))
-
-
 def in_day_window(event_date: Column, anchor: Column, window: DayWindow) -> Column:
     """``anchor + lo <= event_date <= anchor + hi``, open sides always true."""
     cond = F.lit(True)
@@ -105,46 +99,6 @@ def anchors(index: DataFrame, index_col: str, extra: Iterable[str] = (), key: st
     return index.groupBy(key).agg(first).select(key, "_a.*")
 
 
-def _events_near(
-    anchor: DataFrame, events: DataFrame, index_col: str, date_col: str, window: DayWindow, key: str
-) -> DataFrame:
-    ev = events.select(key, date_col)
-    joined = ev.join(anchor.select(key, index_col), key, "inner")
-    return joined.where(in_day_window(F.col(date_col), F.col(index_col), window))
-
-
-def require_ever(index: DataFrame, events: DataFrame, key: str = KEY) -> DataFrame:
-    """Semi join: index rows whose person has at least one event at any time."""
-    hits = events.select(key).join(index.select(key).distinct(), key, "inner").distinct()
-    return index.join(hits, key, "left_semi")
-
-
-def require_in_window(
-    index: DataFrame,
-    events: DataFrame,
-    index_col: str,
-    date_col: str,
-    window: DayWindow,
-    key: str = KEY,
-) -> DataFrame:
-    """Range semi join: index rows with an event in the day window around the index."""
-    hits = _events_near(anchors(index, index_col, key=key), events, index_col, date_col, window, key)
-    return index.join(hits.select(key).distinct(), key, "left_semi")
-
-
-def exclude_in_window(
-    index: DataFrame,
-    events: DataFrame,
-    index_col: str,
-    date_col: str,
-    window: DayWindow,
-    key: str = KEY,
-) -> DataFrame:
-    """Range anti join: index rows with no event in the day window around the index."""
-    hits = _events_near(anchors(index, index_col, key=key), events, index_col, date_col, window, key)
-    return index.join(hits.select(key).distinct(), key, "left_anti")
-
-
 def two_anchor_hit(
     event_date: Column, index_date: Column, index_end: Column, window: DayWindow, end_offset: int
 ) -> Column:
@@ -156,26 +110,6 @@ def two_anchor_hit(
     return in_day_window(event_date, index_date, window) & F.coalesce(second, F.lit(False))
 
 
-def exclude_in_windows(
-    index: DataFrame,
-    events: DataFrame,
-    index_col: str,
-    index_end_col: str,
-    date_col: str,
-    window: DayWindow,
-    end_offset: int,
-    key: str = KEY,
-) -> DataFrame:
-    """Two-anchor anti join: drop people with an event both in ``window`` around the
-    index date and on or after the index exposure's end plus ``end_offset`` days."""
-    anchor = anchors(index, index_col, [index_end_col], key=key)
-    ev = events.select(key, date_col).join(anchor, key, "inner")
-    hits = ev.where(
-        two_anchor_hit(F.col(date_col), F.col(index_col), F.col(index_end_col), window, end_offset)
-    )
-    return index.join(hits.select(key).distinct(), key, "left_anti")
-
-
 @dataclass(frozen=True)
 class FlagRule:
     """A 0/1 flag: an event of ``set_name`` in ``window`` around the index."""
@@ -185,38 +119,6 @@ class FlagRule:
     window: DayWindow = ANY_TIME
 
 
-def flag_events(
-    index: DataFrame,
-    tagged: DataFrame,
-    flags: tuple[FlagRule, ...],
-    index_col: str,
-    date_col: str,
-    key: str = KEY,
-) -> DataFrame:
-    """Existence join: one 0/1 column per flag, dropping no index row.
-
-    ``tagged`` holds ``(key, set_name, date_col)``.  All flags come from one
-    join and one conditional aggregate.
-    """
-    anchor = anchors(index, index_col, key=key)
-    ev = tagged.select(key, "set_name", date_col).join(anchor, key, "inner")
-    aggs = [
-        F.max(
-            F.when(
-                (F.col("set_name") == f.set_name)
-                & in_day_window(F.col(date_col), F.col(index_col), f.window),
-                1,
-            )
-        ).alias(f.name)
-        for f in flags
-    ]
-    per_person = ev.groupBy(key).agg(*aggs)
-    out = index.join(per_person, key, "left")
-    return out.fillna(0, subset=[f.name for f in flags]).withColumns(
-        {f.name: F.col(f.name).cast("int") for f in flags}
-    )
-
-
 @dataclass(frozen=True)
 class OccurrenceRule:
     """Counted rule: events of ``set_name`` in ``window``; exactly or at least ``count``."""
