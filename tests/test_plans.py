@@ -36,3 +36,9 @@ def test_statistics_plans_have_no_cartesian_product(spark):
                   jobs.transition_matrix_from, jobs.duration_drug_share_from):
         plan = _plan(build(frames))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, build.__name__
+
+
+def test_queries_on_members_run_few_joins_per_stage(spark):
+    for query in (jobs.comorbidity_flags_job, jobs.cohort_end_dates_job):
+        tree = _plan(query(spark, data_dir("sf0.001"))).split("\n\n")[0]
+        assert tree.count("Join") <= 3, query.__name__
