@@ -39,6 +39,6 @@ def test_statistics_plans_have_no_cartesian_product(spark):
 
 
 def test_queries_on_members_run_few_joins_per_stage(spark):
-    for query in (jobs.comorbidity_flags_job, jobs.cohort_end_dates_job):
+    for query in (jobs.comorbidity_flags_job, jobs.cohort_refresh_changes_job, jobs.cohort_end_dates_job):
         tree = _plan(query(spark, data_dir("sf0.001"))).split("\n\n")[0]
         assert tree.count("Join") <= 3, query.__name__
