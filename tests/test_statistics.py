@@ -8,11 +8,14 @@ worked out from the published formulas.
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cohortlens.functions.distributions import chi2_sf
+from cohortlens.operators import cox
 from cohortlens.operators.cox import CoxModel, fit_cox
 from cohortlens.operators.survival import kaplan_meier, logrank, mann_whitney
 
@@ -258,3 +261,29 @@ def test_concordance_split_into_score_buckets_matches_pair_count(spark, monkeypa
     res = fit_cox(df, "t", "e", [CoxModel("m", ("a", "b"))], concordance=True)["m"]
     score = np.round(a * res.coef[0] + b * res.coef[1], 9)
     assert res.concordance == pytest.approx(_pair_count(t, e, score), abs=1e-9)
+
+
+def test_cox_sums_take_no_more_memory_for_more_rows():
+    """The sums of one partition, in the sizes of a study with many models."""
+    rng = np.random.default_rng(0)
+    models, p, size = 5, 20, 5000
+    params = {"mean": np.zeros((models, p)), "scale": np.ones((models, p)), "active": np.ones((models, p)),
+              "beta": np.zeros((models, p))}
+
+    def peak(batches: int) -> int:
+        rows = (
+            pd.DataFrame({
+                "model": rng.integers(0, models, size), "time": rng.integers(1, 300, size).astype(float),
+                "event": rng.integers(0, 2, size), "w": 1, "x": list(rng.random((size, p))),
+            })
+            for _ in range(batches)
+        )
+        tracemalloc.start()
+        found = pd.concat(cox._partial_sums(params, p)(rows))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert not found.duplicated(["model", "time"]).any()
+        assert np.isclose(np.vstack(found["s"])[:, 0].sum(), batches * size)
+        return most
+
+    assert peak(12) < 1.5 * peak(3)
