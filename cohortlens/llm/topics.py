@@ -43,7 +43,9 @@ def _directions() -> np.ndarray:
 
 def profile(ids: np.ndarray) -> bytes | None:
     """The profile of a text with these token ids; none for a text without tokens."""
-    summed = _directions()[np.unique(ids) % _VOCABULARY].sum(axis=0)
+    ids = np.sort(ids)
+    distinct = ids[np.diff(ids, prepend=ids[:1] + 1) != 0]
+    summed = _directions().take(distinct % _VOCABULARY, axis=0).sum(axis=0)
     length = float(np.sqrt(summed @ summed))
     return np.rint(summed * (127 / length)).astype(np.int8).tobytes() if length else None
 
