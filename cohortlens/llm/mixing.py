@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tokens import MAX_CACHED
 from cohortlens.llm.topics import count_words, topic_of
 from cohortlens.sources.store import materialize
 
@@ -74,9 +75,9 @@ def rake(cells: list[tuple[str, ...]], tokens: np.ndarray, targets: list[dict[st
     return weights
 
 
-def _with_mixing(docs: DataFrame, targets: dict[str, dict[str, float]] | None) -> DataFrame:
+def _with_mixing(docs: DataFrame, targets: dict[str, dict[str, float]] | None, remembered: int = MAX_CACHED) -> DataFrame:
     """``docs`` with a struct ``_mixing`` of its cell, tokens, weight, probability and decision."""
-    counted = materialize(docs.withColumn("_counted", count_words(docs)), "mixing-tokens")
+    counted = materialize(docs.withColumn("_counted", count_words(docs, remembered=remembered)), "mixing-tokens")
     tokens = F.col("_counted.tokens")
     topic = F.col("topic").cast("string") if "topic" in docs.columns else topic_of(counted, "_counted.words")
     columns = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": topic}
@@ -125,6 +126,11 @@ def mixing_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] |
     return _with_mixing(docs.select(*needed), targets).select("doc_id", "_mixing.*")
 
 
-def sample_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """The documents that the probabilities of ``mixing_probabilities`` keep, unchanged."""
-    return _with_mixing(docs, targets).where("_mixing.sampled").drop("_mixing")
+def sample_mixture(
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, remembered: int = MAX_CACHED
+) -> DataFrame:
+    """The documents that the probabilities of ``mixing_probabilities`` keep, unchanged.
+
+    A Python worker remembers the tokens of at most about ``remembered`` words.
+    """
+    return _with_mixing(docs, targets, remembered).where("_mixing.sampled").drop("_mixing")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.text import texts_of
-from cohortlens.llm.tokens import load_tokenizer, tokenizer_path
+from cohortlens.llm.tokens import MAX_CACHED, load_tokenizer, tokenizer_path
 from cohortlens.session import ship_to_workers
 from cohortlens.sources.store import materialize
 
@@ -41,12 +41,14 @@ def token_pieces(
     tokenizer: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    remembered: int = MAX_CACHED,
 ) -> DataFrame:
     """The pieces of every document: its id, ``piece`` (from 0), ``start`` (tokens before
     it), ``length`` and ``ids_crc32`` (of its little-endian unsigned 32-bit ids).
 
     Each document's ids end with ``end_id``.  A null or empty text gives one piece with
-    that id alone; repeated documents are packed as often as they occur.
+    that id alone; repeated documents are packed as often as they occur.  A Python worker
+    remembers the tokens of at most about ``remembered`` words.
     """
     ship_to_workers(docs.sparkSession)
     path = tokenizer or tokenizer_path()
@@ -54,7 +56,7 @@ def token_pieces(
     width = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(path).encode
+        encode = load_tokenizer(path, remembered).encode
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], texts_of(batch["text"])):
@@ -211,8 +213,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     return out.drop("loose")
 
 
-def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, **columns: str) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, **options: str | int) -> DataFrame:
     """Every document of ``docs`` tokenized, cut and packed; see ``token_pieces`` and
-    ``pack_pieces`` for the columns and for null, empty and repeated documents."""
-    pieces = materialize(token_pieces(docs, capacity, **columns), "token-pieces")
+    ``pack_pieces`` for options, columns and for null, empty and repeated documents."""
+    pieces = materialize(token_pieces(docs, capacity, **options), "token-pieces")
     return pack_pieces(pieces, capacity)

@@ -38,10 +38,11 @@ def chunks_of(text: str) -> list[str]:
 class WordTokenizer:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = MAX_CACHED):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._remembered = remembered
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -78,7 +79,7 @@ class WordTokenizer:
         """The ids of each white-space delimited chunk."""
         new = set(chunks).difference(self._chunks)
         if new:
-            if len(self._chunks) > MAX_CACHED:
+            if len(self._chunks) > self._remembered:
                 self._chunks.clear()
                 self._words.clear()
                 new = set(chunks)
@@ -91,6 +92,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process and file."""
-    return WordTokenizer(path)
+def load_tokenizer(path: str, remembered: int = MAX_CACHED) -> WordTokenizer:
+    """One tokenizer per worker process, file and number of chunks to remember."""
+    return WordTokenizer(path, remembered)

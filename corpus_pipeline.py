@@ -23,6 +23,11 @@ from cohortlens.llm.toxicity import score_toxicity, train_toxicity
 from cohortlens.sources.store import materialize
 
 
+# Words whose tokens a Python worker remembers.  Workers serve all stages and keep what they
+# remember, beside all that the other stages need.
+REMEMBERED_WORDS = 50_000
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model, trained on all labels, does not reject."""
     short_batches(spark)
@@ -45,13 +50,13 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that bring sources, languages and topics to their target shares."""
-    return sample_mixture(docs)
+    return sample_mixture(docs, remembered=REMEMBERED_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     short_batches(spark)
-    return pack_documents(docs)
+    return pack_documents(docs, remembered=REMEMBERED_WORDS)
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

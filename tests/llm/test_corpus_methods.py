@@ -18,7 +18,7 @@ from cohortlens.llm import page_text as pt
 from cohortlens.llm import secret_scan as ss
 from cohortlens.llm import topics as tp
 from cohortlens.llm import toxicity as tx
-from cohortlens.llm.tokens import tokenizer_path
+from cohortlens.llm.tokens import WordTokenizer, tokenizer_path
 
 
 def test_ordinary_words_of_a_small_corpus_are_no_secrets(spark):
@@ -100,3 +100,11 @@ def test_sections_of_an_article_keep_their_text():
         "<p id='search'>Type a word here.</p><div class='ad-3'>Buy this now.</div><div class='comment-list'><p>So nice!</p></div></article>"
     )
     assert pt.train_page_model([]).main_text(page) == "T\nTags are words.\nType a word here."
+
+
+def test_tokenizer_remembers_no_more_words_than_asked():
+    texts = [" ".join(f"{word}{i}" for word in ("ash", "birch", "cedar")) for i in range(200)]
+    few, many = WordTokenizer(tokenizer_path(), remembered=50), WordTokenizer(tokenizer_path())
+    for text in texts:
+        assert few.encode(text) == many.encode(text)
+        assert len(few._chunks) <= 50 + 3
