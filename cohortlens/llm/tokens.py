@@ -1,28 +1,45 @@
-"""Token ids of texts through a cache of words.
+"""Token ids of texts under a word-level BPE tokenizer.
 
-A word-level BPE tokenizer encodes every white-space delimited chunk on its
-own, so the ids of a text are the joined ids of its chunks.  Corpora repeat
-their chunks, and a dictionary lookup is much cheaper than the tokenizer.
+The tokenizer lower-cases a text and cuts it into runs of letters, single digits, runs of
+marks and endings such as 's, which are then encoded on their own.  Here the cuts of many
+texts are found at once in arrays, and a rank encoder, which is several times as fast as the
+tokenizer itself, merges the bytes of each part.  A space after a part stands for the end of
+a word.  Texts on which the two could differ go to the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import sys
 import unicodedata
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 
+from cohortlens.llm.text import code_points, slices
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Chunks and words that one worker remembers before it starts afresh.
+# Chunks that one worker remembers before it starts afresh.
 MAX_CACHED = 200_000
 
 # Separators that Python splits at but the tokenizer takes for symbols; texts that hold
 # one are a single chunk.
 _WHOLE = re.compile(r"[\x1c-\x1f]").search
-_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([^\w\s']*)").fullmatch
+
+# The steps before the merges that the arrays below follow.
+_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_END = "</w>"
+
+# Kinds of characters.  Those that Python does not know may be letters to the tokenizer.
+_SPACE, _LETTER, _NUMBER, _MARK, _UNKNOWN = range(5)
+
+_SLICE_CHARS = 1_000_000
 
 
 def tokenizer_path(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:
@@ -35,45 +52,97 @@ def chunks_of(text: str) -> list[str]:
     return [text] if _WHOLE(text) else text.split()
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    characters = list(map(chr, range(sys.maxunicode + 1)))
+    of = {"L": _LETTER, "N": _NUMBER}
+    categories = map(unicodedata.category, characters)
+    kinds = np.array([_UNKNOWN if c == "Cn" else of.get(c[0], _MARK) for c in categories], np.uint8)
+    kinds[[ord(c) for c in characters if c.isspace() and not _WHOLE(c)]] = _SPACE
+    return kinds
+
+
+def _ranks(spec: dict) -> dict[bytes, int] | None:
+    """The bytes of every token of a tokenizer file, or None if its steps are others."""
+    model = spec["model"]
+    normalizers = (spec.get("normalizer") or {}).get("normalizers", [])
+    steps = [*normalizers, *(spec.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+    if [s["type"] for s in steps] != _STEPS or steps[3]["pattern"] != {"Regex": _SPLIT}:
+        return None
+    if model["type"] != "BPE" or model.get("end_of_word_suffix") != _END:
+        return None
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)).difference(shown))
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {}
+    for token, rank in model["vocab"].items():
+        word = token.removesuffix(_END)
+        ranks[bytes(map(byte.__getitem__, word)) + b" " * (word != token)] = rank
+    return ranks
+
+
+def _apart(texts: Sequence[str]) -> tuple[list[str], set[int]]:
+    """Lower-cased ``texts`` with a space after every part, and the numbers of those that
+    hold characters of unknown kind."""
+    codes, starts = code_points([unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() + " " for t in texts])
+    kinds = _kinds()[codes]
+    before, after = kinds[:-1], kinds[1:]
+    cut = np.zeros(len(codes) + 3, bool)
+    cut[1 : len(codes)] = ((before != after) | (after == _NUMBER)) & (before != _SPACE) & (after != _SPACE)
+
+    # An apostrophe that follows no other mark keeps the ending behind it.  Every text ends
+    # with a space, so that two characters follow or the first of them is that space.
+    quotes = np.flatnonzero(codes == ord("'"))
+    quotes = quotes[(quotes == 0) | (kinds[quotes - 1] != _MARK)]
+    first, second = codes[quotes + 1], codes[np.minimum(quotes + 2, len(codes) - 1)]
+    short = np.isin(first, [ord(c) for c in "stmd"])
+    long = np.zeros(len(quotes), bool)
+    for a, b in ("re", "ve", "ll"):
+        long |= (first == ord(a)) & (second == ord(b))
+    cut[quotes[short | long] + 1] = False
+    cut[quotes[short] + 2] = True
+    cut[quotes[long] + 3] = True
+
+    places = np.flatnonzero(cut[: len(codes)])
+    spaced = np.insert(np.where(kinds == _SPACE, np.uint32(32), codes), places, 32)
+    line = spaced.tobytes().decode("utf-32-le")
+    bounds = (starts + np.searchsorted(places, starts)).tolist()
+    unknown = np.searchsorted(starts, np.flatnonzero(kinds == _UNKNOWN), side="right") - 1
+    return [line[a:b] for a, b in zip(bounds, bounds[1:])], set(unknown.tolist())
+
+
 class WordTokenizer:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str, remembered: int = MAX_CACHED):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._remembered = remembered
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self._added = [token["content"] for token in spec["added_tokens"]]
+        ranks = _ranks(spec)
+        self._merge = ranks and tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def _direct(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of new chunks; plain words among them are encoded in one call."""
-        split: list[tuple[str, str, str]] = []
-        for chunk in chunks:
-            found = _WORD_AND_MARKS(chunk.lower())
-            if found and found[1].isalpha() and "Σ" not in chunk and unicodedata.is_normalized("NFC", chunk):
-                split.append((chunk, found[1], found[2]))
-            else:
-                self._chunks[chunk] = self._direct(chunk)
-        new = list({part for _, word, marks in split for part in (word, marks) if part and part not in self._words})
-        if new:
-            ids = np.frombuffer(self._direct(" ".join(new)), "<u4")
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(new):
-                data, start = ids.tobytes(), 0
-                for word, end in zip(new, (ends * 4).tolist()):
-                    self._words[word] = data[start:end]
-                    start = end
-            else:
-                self._words.update((word, self._direct(word)) for word in new)
-        for chunk, word, marks in split:
-            self._chunks[chunk] = self._words[word] + self._words[marks] if marks else self._words[word]
+    def encode_all(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The ids of each of ``texts`` without special tokens."""
+        if not self._merge:
+            yield from map(self._direct, texts)
+            return
+        for part in slices(texts, _SLICE_CHARS):
+            lines, unknown = _apart(texts[part])
+            for i, (text, line) in enumerate(zip(texts[part], lines)):
+                if i in unknown or any(token in text for token in self._added):
+                    yield self._direct(text)
+                else:
+                    yield array("I", self._merge.encode_ordinary(line)).tobytes()
 
     def chunk_ids(self, chunks: list[str]) -> list[bytes]:
         """The ids of each white-space delimited chunk."""
@@ -81,14 +150,14 @@ class WordTokenizer:
         if new:
             if len(self._chunks) > self._remembered:
                 self._chunks.clear()
-                self._words.clear()
                 new = set(chunks)
-            self._learn(new)
+            listed = list(new)
+            self._chunks.update(zip(listed, self.encode_all(listed)))
         return list(map(self._chunks.__getitem__, chunks))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens."""
-        return b"".join(self.chunk_ids(chunks_of(text)))
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=2)

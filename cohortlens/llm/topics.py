@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.text import texts_of
-from cohortlens.llm.tokens import MAX_CACHED, load_tokenizer, tokenizer_path
+from cohortlens.llm.tokens import load_tokenizer, tokenizer_path
 from cohortlens.session import ship_to_workers
 
 TOPICS = 12
@@ -50,20 +50,18 @@ def profile(ids: np.ndarray) -> bytes | None:
     return np.rint(summed * (127 / length)).astype(np.int8).tobytes() if length else None
 
 
-def count_words(
-    docs: DataFrame, text_column: str = "text", tokenizer: str | None = None, remembered: int = MAX_CACHED
-) -> Column:
+def count_words(docs: DataFrame, text_column: str = "text", tokenizer: str | None = None) -> Column:
     """A struct of each text's ``tokens``, with one for its end, and its profile ``words``."""
     ship_to_workers(docs.sparkSession)
     path = tokenizer or tokenizer_path()
 
     @F.pandas_udf("tokens long, words binary")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(path, remembered).encode
+        encode_all = load_tokenizer(path).encode_all
         for texts in batches:
             rows = []
-            for text in texts_of(texts):
-                ids = np.frombuffer(encode(text), "<u4")
+            for encoded in encode_all(texts_of(texts)):
+                ids = np.frombuffer(encoded, "<u4")
                 rows.append((len(ids) + 1, profile(ids)))
             yield pd.DataFrame(rows, columns=["tokens", "words"])
 

@@ -6,6 +6,7 @@ All texts, credentials and pages here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import json
 import math
 import random
 
@@ -107,4 +108,39 @@ def test_tokenizer_remembers_no_more_words_than_asked():
     few, many = WordTokenizer(tokenizer_path(), remembered=50), WordTokenizer(tokenizer_path())
     for text in texts:
         assert few.encode(text) == many.encode(text)
+        assert few.chunk_ids(text.split()) == many.chunk_ids(text.split())
         assert len(few._chunks) <= 50 + 3
+
+
+# Made-up texts: endings after apostrophes, marks, digits, separators, letters that Python does
+# not know, accents of their own and the names of special tokens.
+ODD_WORDS = [
+    "", " ", "'", "Don't we'll it'sx 'tis \"'s ''s", "a_b, (c)...d 12½ x²", "a\x1cb\x1f c\u00a0d\u2003e", "a\u1c8ab \ua7dac",
+    "ΑΣ ΣΑΣ İ e\u0301 한", "x<|endoftext|>y <|startoftext|>", "zero\u200dwidth 😀🏽 一二三", "a" * 5000,
+]
+
+
+def test_encoded_texts_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    expected = [e.ids for e in Tokenizer.from_file(tokenizer_path()).encode_batch(ODD_WORDS, add_special_tokens=False)]
+    encoded = WordTokenizer(tokenizer_path()).encode_all(ODD_WORDS)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
+def test_new_words_do_not_need_the_slow_tokenizer(monkeypatch):
+    rng, tokenizer = random.Random(4), WordTokenizer(tokenizer_path())
+    text = " ".join("".join(rng.choices("abcdeéñ", k=9)) + rng.choice(["", ",", "'s", "7"]) for _ in range(2000))
+    expected = tokenizer._direct(text)
+    monkeypatch.setattr(tokenizer, "_direct", None)
+    assert tokenizer.encode(text) == expected
+
+
+def test_a_tokenizer_with_other_steps_is_followed(tmp_path):
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        spec = json.load(file)
+    spec["normalizer"] = None
+    path = tmp_path / "cased.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    cased = WordTokenizer(str(path))
+    assert cased.encode("The Word") == cased._direct("The Word") != WordTokenizer(tokenizer_path()).encode("The Word")
