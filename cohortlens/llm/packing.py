@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.text import texts_of
-from cohortlens.llm.tokens import MAX_CACHED, load_tokenizer, tokenizer_path
+from cohortlens.llm.tokens import load_tokenizer, tokenizer_path
 from cohortlens.session import ship_to_workers
 from cohortlens.sources.store import materialize
 
@@ -41,14 +41,12 @@ def token_pieces(
     tokenizer: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
-    remembered: int = MAX_CACHED,
 ) -> DataFrame:
     """The pieces of every document: its id, ``piece`` (from 0), ``start`` (tokens before
     it), ``length`` and ``ids_crc32`` (of its little-endian unsigned 32-bit ids).
 
     Each document's ids end with ``end_id``.  A null or empty text gives one piece with
-    that id alone; repeated documents are packed as often as they occur.  A Python worker
-    remembers the tokens of at most about ``remembered`` words.
+    that id alone; repeated documents are packed as often as they occur.
     """
     ship_to_workers(docs.sparkSession)
     path = tokenizer or tokenizer_path()
@@ -56,11 +54,11 @@ def token_pieces(
     width = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(path, remembered).encode
+        encode_all = load_tokenizer(path).encode_all
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], texts_of(batch["text"])):
-                ids = encode(text) + end
+            for key, encoded in zip(batch["id"], encode_all(texts_of(batch["text"]))):
+                ids = encoded + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))

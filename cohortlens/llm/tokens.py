@@ -55,11 +55,10 @@ def chunks_of(text: str) -> list[str]:
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
-    characters = list(map(chr, range(sys.maxunicode + 1)))
-    of = {"L": _LETTER, "N": _NUMBER}
-    categories = map(unicodedata.category, characters)
-    kinds = np.array([_UNKNOWN if c == "Cn" else of.get(c[0], _MARK) for c in categories], np.uint8)
-    kinds[[ord(c) for c in characters if c.isspace() and not _WHOLE(c)]] = _SPACE
+    of = {"Cn": _UNKNOWN} | dict.fromkeys(("Lu", "Ll", "Lt", "Lm", "Lo"), _LETTER) | dict.fromkeys(("Nd", "Nl", "No"), _NUMBER)
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    kinds = np.fromiter((of.get(c, _MARK) for c in categories), np.uint8, sys.maxunicode + 1)
+    kinds[[i for i in range(sys.maxunicode + 1) if chr(i).isspace() and not _WHOLE(chr(i))]] = _SPACE
     return kinds
 
 
@@ -161,6 +160,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str, remembered: int = MAX_CACHED) -> WordTokenizer:
-    """One tokenizer per worker process, file and number of chunks to remember."""
-    return WordTokenizer(path, remembered)
+def load_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process and file."""
+    return WordTokenizer(path)

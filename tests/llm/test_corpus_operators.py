@@ -69,6 +69,13 @@ def test_packed_pieces_round_trip(spark, odd_texts, encoder):
     assert len(used) == -(-sum(used.values()) // 512)
 
 
+def test_packed_ids_of_rare_letters_are_those_of_the_tokenizer(spark, encoder):
+    texts = ["a\u1c8a b\ua7da", "ΑΣ don't b²"]  # made up; Python does not know two of the letters
+    rows = pk.pack_documents(table(spark, texts)).orderBy("doc_id").collect()
+    ids = [[*encoder.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert [r["ids_crc32"] for r in rows] == [zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids]
+
+
 def test_packing_in_several_groups_and_without_documents(spark):
     lengths = [(i, 0, 0, 1 + i % 97, 0) for i in range(500)]
     pieces = spark.createDataFrame(lengths, "doc_id long, piece int, start long, length long, ids_crc32 long")
